@@ -72,3 +72,16 @@ class Tables:
     @property
     def requests(self) -> DataFrame:
         return self.table(REQUESTS)
+
+    @classmethod
+    def with_table(cls, base: "Tables", name: str, df: DataFrame) -> "Tables":
+        """The same tables as ``base`` with table ``name`` replaced by ``df``."""
+        other = cls(base.spark, base.folder)
+        other._cache = dict(base._cache)
+        other._cache[name] = df
+        return other
+
+    @classmethod
+    def with_catalog(cls, base: "Tables", operands: DataFrame) -> "Tables":
+        """The same tables as ``base`` with a replacement catalog."""
+        return cls.with_table(base, CATALOG, operands)
