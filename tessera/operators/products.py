@@ -10,9 +10,9 @@ product is planned once for all pairs:
   spreads over many tasks; adaptive execution splits any hot index further;
 * a grouped sum per result cell is combined map-side before its shuffle.
 
-Inputs are canonical (one value per coordinate, see
-:mod:`tessera.operators.entries`); summing first keeps the join free of
-duplicate fan-out and gives the same result as multiplying every stored copy.
+Inputs are stored rows: a coordinate stored twice takes part twice, so a
+result is the sum over every stored copy (which matters for infinities:
+25 * inf + (-12) * inf is NaN, while (25 - 12) * inf is not).
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame) -> DataFrame:
     """Matrix-vector products for every (left_id, right_id) pair.
 
     ``matrix`` (operand_id, i, j, v) and ``vector`` (operand_id, i, v) are
-    canonical entries; zeros left in them take part. Returns
+    stored rows; zeros left in them take part. Returns
     (left_id, right_id, i, v); a row meeting no vector entry is absent.
     """
     p = bounded_broadcast(pairs.select("left_id", "right_id").distinct())
@@ -63,7 +63,7 @@ def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame) -> DataFrame:
 def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Matrix-matrix products for every (left_id, right_id) pair.
 
-    ``left`` and ``right`` are canonical matrix entries (they may be the same
+    ``left`` and ``right`` are stored matrix rows (they may be the same
     table, for self-products). Returns (left_id, right_id, i, j, v); a cell
     that no pair of entries meets is absent, a cancelling sum stays 0.0.
     """

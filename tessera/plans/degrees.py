@@ -102,3 +102,29 @@ def row_degree_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.col("max_col").cast("bigint").alias("max_col"),
         F.col("heavy_col").cast("bigint").alias("heavy_col"),
     )
+
+
+# Reference SQL (DuckDB) over the tables as views, used to test the exact jobs above.
+TOP_HEAVY_ROWS_SQL = """
+WITH d AS (
+  SELECT operand_id, i, count(*) AS entries FROM matrix_entries
+  WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY operand_id ORDER BY entries DESC, i) AS rank,
+         entries / sum(entries) OVER (PARTITION BY operand_id) AS share
+  FROM d
+)
+SELECT operand_id, CAST(rank AS INTEGER) AS rank, i, entries, share FROM r WHERE rank <= 10
+"""
+
+ROW_DEGREE_SUMMARY_SQL = """
+WITH e AS (SELECT operand_id, i, j FROM matrix_entries WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL),
+r AS (SELECT operand_id, count(*) AS rows, sum(d) AS entries, max(d) AS max_row
+      FROM (SELECT operand_id, i, count(*) AS d FROM e GROUP BY ALL) GROUP BY operand_id),
+c AS (SELECT operand_id, count(*) AS cols, max(d) AS max_col, arg_min(j, (-d, j)) AS heavy_col
+      FROM (SELECT operand_id, j, count(*) AS d FROM e GROUP BY ALL) GROUP BY operand_id)
+SELECT operand_id, rows, cols, entries, entries / rows AS mean_row, max_row,
+       entries / cols AS mean_col, max_col, heavy_col
+FROM r JOIN c USING (operand_id)
+"""

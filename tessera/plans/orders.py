@@ -42,11 +42,10 @@ def _sparse_order_part(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _part_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """p_size by part key; a repeated part key takes part once per row."""
     part = read_table(spark, folder, "part")
-    return (
-        part.where(F.col("p_partkey").isNotNull() & F.col("p_size").isNotNull())
-        .groupBy(F.col("p_partkey").cast("bigint").alias("j"))
-        .agg(F.sum(F.col("p_size").cast("double")).alias("x"))
+    return part.where(F.col("p_partkey").isNotNull() & F.col("p_size").isNotNull()).select(
+        F.col("p_partkey").cast("bigint").alias("j"), F.col("p_size").cast("double").alias("x")
     )
 
 
@@ -62,12 +61,10 @@ def order_size_totals(spark: SparkSession, folder: str) -> DataFrame:
 def order_small_part_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total size of small parts in each order: A times a sparse vector of small sizes."""
     part = read_table(spark, folder, "part")
-    small = (
-        part.where(F.col("p_partkey").isNotNull() & F.col("p_size").isNotNull()
-                   & (F.col("p_size") <= SMALL_PART_SIZE) & (F.col("p_size") != 0))
-        .groupBy(F.col("p_partkey").cast("bigint").alias("j"))
-        .agg(F.sum(F.col("p_size").cast("double")).alias("x"))
-    )
+    small = part.where(
+        F.col("p_partkey").isNotNull() & F.col("p_size").isNotNull()
+        & (F.col("p_size") <= SMALL_PART_SIZE) & (F.col("p_size") != 0)
+    ).select(F.col("p_partkey").cast("bigint").alias("j"), F.col("p_size").cast("double").alias("x"))
     return _times_vector(_sparse_order_part(spark, folder), small)
 
 
@@ -94,15 +91,18 @@ def order_supplier_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """E[k, p] = floor(element p of part k's embedding * 1024), zeros kept."""
+    """E[k, p] = floor(element p of part k's embedding * 1024), zeros kept.
+
+    A repeated vec_id gives one row per stored embedding, each taking part.
+    """
     emb = read_table(spark, folder, "embeddings")
     cells = emb.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).select(
         F.col("vec_id").cast("bigint").alias("k"), F.posexplode("embedding").alias("p", "e")
     )
-    return (
-        cells.where(F.col("e").isNotNull())
-        .groupBy("k", F.col("p").cast("bigint").alias("j"))
-        .agg(F.sum(F.floor(F.col("e").cast("double") * EMBEDDING_SCALE).cast("double")).alias("w"))
+    return cells.where(F.col("e").isNotNull()).select(
+        "k",
+        F.col("p").cast("bigint").alias("j"),
+        F.floor(F.col("e").cast("double") * EMBEDDING_SCALE).cast("double").alias("w"),
     )
 
 
@@ -133,3 +133,57 @@ def status_tensor_hadamard(spark: SparkSession, folder: str) -> DataFrame:
     return t.join(u, ["c0", "c1", "c2"], "inner").select(
         "c0", "c1", "c2", (F.col("_t") * F.col("_u")).alias("v")
     )
+
+
+# Reference SQL (DuckDB) over the tables as views, used to test the jobs above.
+ORDER_PART_MATRIX_SQL = """
+SELECT l_orderkey AS i, l_partkey AS j, sum(l_quantity) AS v FROM lineitem
+WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL AND l_quantity IS NOT NULL GROUP BY ALL
+"""
+
+_A_SQL = f"SELECT * FROM ({ORDER_PART_MATRIX_SQL}) WHERE v <> 0"
+
+ORDER_SIZE_TOTALS_SQL = f"""
+WITH a AS ({_A_SQL}),
+x AS (SELECT p_partkey AS j, sum(p_size) AS x FROM part
+      WHERE p_partkey IS NOT NULL AND p_size IS NOT NULL GROUP BY ALL)
+SELECT a.i, sum(a.v * x.x) AS v FROM a JOIN x USING (j) GROUP BY ALL
+"""
+
+ORDER_SMALL_PART_TOTALS_SQL = f"""
+WITH a AS ({_A_SQL}),
+x AS (SELECT p_partkey AS j, sum(p_size) AS x FROM part
+      WHERE p_partkey IS NOT NULL AND p_size IS NOT NULL AND p_size <= 5 AND p_size <> 0 GROUP BY ALL)
+SELECT a.i, sum(a.v * x.x) AS v FROM a JOIN x USING (j) GROUP BY ALL
+"""
+
+ORDER_SUPPLIER_PRODUCT_SQL = f"""
+WITH a AS ({_A_SQL}),
+b AS (SELECT l_partkey AS k, l_suppkey AS j, sum(l_quantity) AS w FROM lineitem
+      WHERE l_linenumber = 1 AND l_partkey IS NOT NULL AND l_suppkey IS NOT NULL AND l_quantity IS NOT NULL
+      GROUP BY ALL HAVING sum(l_quantity) <> 0)
+SELECT a.i, b.j, sum(a.v * b.w) AS v FROM a JOIN b ON b.k = a.j GROUP BY ALL
+"""
+
+ORDER_EMBEDDING_PRODUCT_SQL = f"""
+WITH a AS ({_A_SQL}),
+e AS (
+  SELECT k, j, sum(w) AS w FROM (
+    SELECT vec_id AS k, CAST(p - 1 AS BIGINT) AS j, CAST(floor(CAST(embedding[p] AS DOUBLE) * 1024) AS DOUBLE) AS w
+    FROM embeddings, range(1, len(embedding) + 1) r(p)
+    WHERE vec_id IS NOT NULL AND embedding IS NOT NULL AND embedding[p] IS NOT NULL
+  ) GROUP BY ALL
+)
+SELECT a.i, e.j, sum(a.v * e.w) AS v FROM a JOIN e ON e.k = a.j GROUP BY ALL
+"""
+
+STATUS_TENSOR_HADAMARD_SQL = """
+WITH s AS (
+  SELECT l_linestatus AS st, l_partkey AS c0, l_suppkey AS c1, l_linenumber - 1 AS c2, sum(l_quantity) AS v
+  FROM lineitem
+  WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL AND l_linenumber IS NOT NULL AND l_quantity IS NOT NULL
+  GROUP BY ALL
+)
+SELECT f.c0, f.c1, CAST(f.c2 AS BIGINT) AS c2, f.v * o.v AS v
+FROM s f JOIN s o ON f.st = 'F' AND o.st = 'O' AND f.c0 = o.c0 AND f.c1 = o.c1 AND f.c2 = o.c2
+"""

@@ -37,21 +37,23 @@ def requested_pairs(t: Tables, op: str, left_kind: str, right_kind: str,
 
 
 def sparse_matrix(t: Tables) -> DataFrame:
-    """Canonical table matrices with zero-valued rows dropped before summing."""
-    return ent.sum_matrix(ent.drop_zeros(ent.valid_matrix_rows(t.matrix_entries)))
+    """Stored table matrix rows with zero values dropped (every copy kept)."""
+    return ent.drop_zeros(ent.valid_matrix_rows(t.matrix_entries))
 
 
 def dense_matrix(t: Tables) -> DataFrame:
-    """Canonical table matrices with stored zeros kept."""
-    return ent.sum_matrix(t.matrix_entries)
+    """Stored table matrix rows, stored zeros kept."""
+    return ent.valid_matrix_rows(t.matrix_entries)
 
 
 def sparse_vector(t: Tables) -> DataFrame:
-    return ent.sum_vector(ent.drop_zeros(ent.valid_vector_rows(t.vector_entries)))
+    """Stored table vector rows with zero values dropped."""
+    return ent.drop_zeros(ent.valid_vector_rows(t.vector_entries))
 
 
 def dense_vector(t: Tables) -> DataFrame:
-    return ent.sum_vector(t.vector_entries)
+    """Stored table vector rows, stored zeros kept."""
+    return ent.valid_vector_rows(t.vector_entries)
 
 
 def matvec_dense(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +201,7 @@ def text_matmul_report(spark: SparkSession, folder: str, out: str | None = None)
     grid = text.read_matrix(t.file_lines, t.operands)
     # The product feeds both the export and the summary, so it is computed once
     # and kept in the shared checkpoint folder.
-    product = persist_cut(products.matmul(pairs, ent.sum_matrix(grid), ent.sum_matrix(grid)))
+    product = persist_cut(products.matmul(pairs, grid, grid))
     with_entry_line(product).select("left_id", "right_id", "line").write.mode(
         "errorifexists"
     ).partitionBy("left_id", "right_id").text(out)
@@ -222,3 +224,120 @@ def text_matmul_report(spark: SparkSession, folder: str, out: str | None = None)
             F.col("product_sum"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the tables as views, used to test the jobs above.
+def _pairs_sql(op: str, left_kind: str, right_kind: str) -> str:
+    return f"""
+SELECT DISTINCT r.left_id, r.right_id FROM multiply_requests r
+JOIN operands l ON l.operand_id = r.left_id AND l.kind = '{left_kind}' AND l.layout = 'table'
+JOIN operands rt ON rt.operand_id = r.right_id AND rt.kind = '{right_kind}' AND rt.layout = 'table'
+WHERE lower(trim(r.op)) = '{op}'
+"""
+
+
+_MATRIX_ROWS_SQL = "SELECT * FROM matrix_entries WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL"
+_VECTOR_ROWS_SQL = "SELECT * FROM vector_entries WHERE i IS NOT NULL AND v IS NOT NULL"
+
+MATVEC_DENSE_SQL = f"""
+WITH p AS ({_pairs_sql('matvec', 'matrix', 'vector')}),
+a AS ({_MATRIX_ROWS_SQL} AND v <> 0),
+x AS ({_VECTOR_ROWS_SQL})
+SELECT p.left_id, p.right_id, a.i, sum(a.v * x.v) AS v
+FROM p JOIN a ON a.operand_id = p.left_id JOIN x ON x.operand_id = p.right_id AND x.i = a.j
+GROUP BY ALL
+"""
+
+MATVEC_SPARSE_SQL = f"""
+WITH p AS ({_pairs_sql('matvec', 'matrix', 'vector')}),
+a AS ({_MATRIX_ROWS_SQL} AND v <> 0),
+x AS ({_VECTOR_ROWS_SQL} AND v <> 0)
+SELECT p.left_id, p.right_id, a.i, sum(a.v * x.v) AS v
+FROM p JOIN a ON a.operand_id = p.left_id JOIN x ON x.operand_id = p.right_id AND x.i = a.j
+GROUP BY ALL
+"""
+
+MATMUL_SPARSE_SQL = f"""
+WITH p AS ({_pairs_sql('matmul', 'matrix', 'matrix')}),
+a AS ({_MATRIX_ROWS_SQL} AND v <> 0)
+SELECT p.left_id, p.right_id, a.i, b.j, sum(a.v * b.v) AS v
+FROM p JOIN a ON a.operand_id = p.left_id JOIN a b ON b.operand_id = p.right_id AND b.i = a.j
+GROUP BY ALL
+"""
+
+MATMUL_DENSE_SQL = f"""
+WITH p AS ({_pairs_sql('matmul', 'matrix', 'matrix')}),
+a AS ({_MATRIX_ROWS_SQL} AND v <> 0),
+b AS ({_MATRIX_ROWS_SQL})
+SELECT p.left_id, p.right_id, a.i, b.j, sum(a.v * b.v) AS v
+FROM p JOIN a ON a.operand_id = p.left_id JOIN b ON b.operand_id = p.right_id AND b.i = a.j
+GROUP BY ALL
+"""
+
+_TENSOR_ROWS_SQL = """
+SELECT t.operand_id, t.coords, t.v FROM tensor_entries t JOIN operands o USING (operand_id)
+WHERE o.tensor_order IS NOT NULL AND t.v IS NOT NULL AND t.coords IS NOT NULL
+  AND list_bool_and(list_transform(t.coords, lambda c: c IS NOT NULL)) AND len(t.coords) = o.tensor_order
+"""
+
+TENSOR_HADAMARD_SQL = f"""
+WITH p AS ({_pairs_sql('hadamard', 'tensor', 'tensor')}),
+t AS ({_TENSOR_ROWS_SQL})
+SELECT p.left_id, p.right_id, l.coords[1] AS c0, l.coords[2] AS c1, l.coords[3] AS c2,
+       CASE WHEN len(l.coords) >= 4 THEN l.coords[4] END AS c3, l.v * r.v AS v
+FROM p
+JOIN operands lo ON lo.operand_id = p.left_id
+JOIN operands ro ON ro.operand_id = p.right_id AND ro.tensor_order = lo.tensor_order
+JOIN t l ON l.operand_id = p.left_id
+JOIN t r ON r.operand_id = p.right_id AND r.coords = l.coords
+"""
+
+MATMUL_FANOUT_SQL = f"""
+WITH p AS ({_pairs_sql('matmul', 'matrix', 'matrix')}),
+a AS ({_MATRIX_ROWS_SQL} AND v <> 0),
+lk AS (SELECT operand_id, j AS k, count(*) AS n FROM a GROUP BY ALL),
+rk AS (SELECT operand_id, i AS k, count(*) AS n FROM a GROUP BY ALL),
+pk AS (
+  SELECT p.left_id, p.right_id, lk.k, lk.n * rk.n AS pp
+  FROM p JOIN lk ON lk.operand_id = p.left_id JOIN rk ON rk.operand_id = p.right_id AND rk.k = lk.k
+),
+agg AS (
+  SELECT left_id, right_id, sum(pp) AS total, arg_max(k, (pp, -k)) AS heavy_k, max(pp) AS top
+  FROM pk GROUP BY ALL
+)
+SELECT p.left_id, p.right_id, CAST(coalesce(total, 0) AS BIGINT) AS partial_products,
+       CASE WHEN total > 0 THEN heavy_k END AS heavy_k,
+       CASE WHEN total > 0 THEN top / total END AS heavy_share
+FROM p LEFT JOIN agg USING (left_id, right_id)
+"""
+
+MATRIX_CHAIN_VECTOR_SQL = f"""
+WITH mm AS ({_pairs_sql('matmul', 'matrix', 'matrix')}),
+mv AS ({_pairs_sql('matvec', 'matrix', 'vector')}),
+a AS ({_MATRIX_ROWS_SQL} AND v <> 0),
+x AS ({_VECTOR_ROWS_SQL}),
+y AS (
+  SELECT mv.left_id AS b_id, mv.right_id AS x_id, a.i, sum(a.v * x.v) AS v
+  FROM mv JOIN a ON a.operand_id = mv.left_id JOIN x ON x.operand_id = mv.right_id AND x.i = a.j
+  GROUP BY ALL
+)
+SELECT mm.left_id AS a_id, y.b_id, y.x_id, a.i, sum(a.v * y.v) AS v
+FROM y JOIN mm ON mm.right_id = y.b_id
+JOIN a ON a.operand_id = mm.left_id AND a.j = y.i
+GROUP BY ALL
+"""
+
+REPEATED_MATVEC_SQL = f"""
+WITH p AS (
+  SELECT q.* FROM ({_pairs_sql('matvec', 'matrix', 'vector')}) q
+  JOIN operands o ON o.operand_id = q.left_id AND o.n_rows = o.n_cols
+),
+a AS ({_MATRIX_ROWS_SQL} AND v <> 0),
+x0 AS (SELECT p.left_id, p.right_id, x.i, x.v FROM p JOIN ({_VECTOR_ROWS_SQL}) x ON x.operand_id = p.right_id),
+x1 AS (SELECT x.left_id, x.right_id, a.i, sum(a.v * x.v) AS v FROM x0 x
+       JOIN a ON a.operand_id = x.left_id AND a.j = x.i GROUP BY ALL),
+x2 AS (SELECT x.left_id, x.right_id, a.i, sum(a.v * x.v) AS v FROM x1 x
+       JOIN a ON a.operand_id = x.left_id AND a.j = x.i GROUP BY ALL)
+SELECT x.left_id, x.right_id, a.i, sum(a.v * x.v) AS v FROM x2 x
+JOIN a ON a.operand_id = x.left_id AND a.j = x.i GROUP BY ALL
+"""

@@ -16,7 +16,10 @@ from tessera.session import bounded_broadcast, work_path
 from tessera.sources import text
 from tessera.sources.tables import Tables
 
-_VERSION_ORDER = [F.col("modified_at").desc(), F.col("operand_id").desc()]
+
+def _latest_first():
+    """Version order, newest first: modified_at, then operand_id, both descending."""
+    return [F.col("modified_at").desc(), F.col("operand_id").desc()]
 
 
 def current_versions(catalog: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def version_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     grids = t.operands.where((F.col("layout") == "grid") & F.col("path").isNotNull())
     ranked = grids.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("path").orderBy(*_VERSION_ORDER))
+        "_rank", F.row_number().over(Window.partitionBy("path").orderBy(*_latest_first()))
     ).withColumn("_versions", F.count("*").over(Window.partitionBy("path")))
     two = ranked.where((F.col("_versions") >= 2) & (F.col("_rank") <= 2)).select(
         "operand_id", "path", "_rank"
@@ -127,3 +130,11 @@ def merge_landed_versions(spark: SparkSession, previous: str | None, landed: Tab
         entries = fresh
     entries.write.mode("errorifexists").parquet(f"{out}/entries")
     return spark.read.parquet(f"{out}/entries")
+
+
+# Reference SQL (DuckDB) over the tables as views, used to test the jobs above.
+CURRENT_OPERAND_VERSIONS_SQL = """
+SELECT path, arg_max(operand_id, (modified_at, operand_id)) AS current_id,
+       max(modified_at) AS current_modified_at, count(*) AS versions, count(*) - 1 AS superseded
+FROM operands WHERE path IS NOT NULL GROUP BY path
+"""
