@@ -24,9 +24,6 @@ NUMERIC_PATTERN = (
 # optionally a point followed only by zeros ("2.0" is 2, "2.5" is not whole).
 WHOLE_PATTERN = r"^[+-]?[0-9]+(?:\.0*)?$"
 
-_NAN_PATTERN = r"^[+-]?(?i:nan)$"
-_POS_INF_PATTERN = r"^\+?(?i:inf|infinity)$"
-_NEG_INF_PATTERN = r"^-(?i:inf|infinity)$"
 
 
 def tokens(line: Column) -> Column:
@@ -42,15 +39,17 @@ def is_numeric(token: Column) -> Column:
 def numeric_value(token: Column) -> Column:
     """The double a numeric token stands for; null for a bad token.
 
-    Signed and unsigned NaN and the infinities are read explicitly, so every
-    spelling the pattern admits gets a value.
+    Spark's cast reads every spelling the pattern admits ("1e5", ".5", "5.",
+    "inf", "-Infinity", "NaN" in any case) except a signed NaN, which is
+    read explicitly. The pattern is checked first, since the cast alone would
+    also accept forms such as "1d" or hexadecimal.
     """
-    return (
-        F.when(~is_numeric(token), F.lit(None).cast("double"))
-        .when(token.rlike(_NAN_PATTERN), F.lit(float("nan")))
-        .when(token.rlike(_POS_INF_PATTERN), F.lit(float("inf")))
-        .when(token.rlike(_NEG_INF_PATTERN), F.lit(float("-inf")))
-        .otherwise(token.try_cast("double"))
+    return F.when(
+        is_numeric(token),
+        F.coalesce(
+            token.try_cast("double"),
+            F.when(F.lower(token).isin("+nan", "-nan"), F.lit(float("nan"))),
+        ),
     )
 
 
