@@ -128,7 +128,9 @@ def merge_landed_versions(spark: SparkSession, previous: str | None, landed: Tab
         entries = kept.join(fresh_ids, "operand_id", "left_anti").unionByName(fresh)
     else:
         entries = fresh
-    entries.write.mode("errorifexists").parquet(f"{out}/entries")
+    entries.select("path", "operand_id", "i", "j", "v").write.mode("errorifexists").parquet(
+        f"{out}/entries"
+    )
     return spark.read.parquet(f"{out}/entries")
 
 
