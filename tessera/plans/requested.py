@@ -341,3 +341,31 @@ x2 AS (SELECT x.left_id, x.right_id, a.i, sum(a.v * x.v) AS v FROM x1 x
 SELECT x.left_id, x.right_id, a.i, sum(a.v * x.v) AS v FROM x2 x
 JOIN a ON a.operand_id = x.left_id AND a.j = x.i GROUP BY ALL
 """
+
+TENSOR_SELF_HADAMARD_SQL = r"""
+WITH tab AS (
+  SELECT t.operand_id, t.coords, t.v FROM tensor_entries t
+  JOIN operands o ON o.operand_id = t.operand_id AND o.kind = 'tensor' AND o.layout = 'table'
+  WHERE o.tensor_order IS NOT NULL AND t.v IS NOT NULL AND t.coords IS NOT NULL
+    AND list_bool_and(list_transform(t.coords, lambda c: c IS NOT NULL)) AND len(t.coords) = o.tensor_order
+),
+dl AS (
+  SELECT DISTINCT ON (f.operand_id, f.file_name, f.byte_offset) f.operand_id, o.tensor_order AS d,
+         list_filter(regexp_split_to_array(f.line, '[\s,]+'), lambda x: x <> '') AS toks
+  FROM file_lines f JOIN operands o ON o.operand_id = f.operand_id
+  WHERE o.kind = 'tensor' AND o.layout = 'coord_lines' AND o.tensor_order >= 3
+),
+parsed AS (
+  SELECT operand_id,
+    list_transform(toks[1:d], lambda t: CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(?:\.0*)?')
+                                             THEN TRY_CAST(regexp_replace(t, '\.0*$', '') AS BIGINT) END) AS coords,
+    CASE WHEN regexp_full_match(toks[-1], '[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))')
+         THEN coalesce(TRY_CAST(toks[-1] AS DOUBLE), 'nan'::DOUBLE) END AS v
+  FROM dl WHERE len(toks) = d + 1
+),
+txt AS (SELECT * FROM parsed WHERE v IS NOT NULL AND list_bool_and(list_transform(coords, lambda c: c IS NOT NULL))),
+t AS (SELECT * FROM tab UNION ALL SELECT * FROM txt)
+SELECT a.operand_id, a.coords[1] AS c0, a.coords[2] AS c1, a.coords[3] AS c2,
+       CASE WHEN len(a.coords) >= 4 THEN a.coords[4] END AS c3, a.v * b.v AS v
+FROM t a JOIN t b ON a.operand_id = b.operand_id AND a.coords = b.coords
+"""

@@ -140,3 +140,35 @@ SELECT path, arg_max(operand_id, (modified_at, operand_id)) AS current_id,
        max(modified_at) AS current_modified_at, count(*) AS versions, count(*) - 1 AS superseded
 FROM operands WHERE path IS NOT NULL GROUP BY path
 """
+
+VERSION_CHANGES_SQL = r"""
+WITH g AS (
+  SELECT operand_id, path,
+         row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, operand_id DESC) AS rk,
+         count(*) OVER (PARTITION BY path) AS nv
+  FROM operands WHERE layout = 'grid' AND path IS NOT NULL
+),
+two AS (SELECT * FROM g WHERE nv >= 2 AND rk <= 2),
+dl AS (
+  SELECT DISTINCT ON (operand_id, file_name, byte_offset) operand_id, file_name, byte_offset, line FROM file_lines
+),
+nl AS (
+  SELECT dl.operand_id, row_number() OVER (PARTITION BY dl.operand_id ORDER BY file_name, byte_offset) - 1 AS i,
+         list_filter(regexp_split_to_array(line, '[\s,]+'), lambda x: x <> '') AS toks
+  FROM dl WHERE operand_id IN (SELECT operand_id FROM two)
+),
+cells AS (
+  SELECT operand_id, i, CAST(p - 1 AS BIGINT) AS j,
+    CASE WHEN NOT regexp_full_match(toks[p], '[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))') THEN NULL
+         ELSE coalesce(TRY_CAST(toks[p] AS DOUBLE), 'nan'::DOUBLE) END AS v
+  FROM nl, range(1, len(toks) + 1) r(p)
+),
+c AS (SELECT two.path, two.rk, cells.i, cells.j, cells.v FROM cells JOIN two USING (operand_id)
+      WHERE v IS NOT NULL AND v <> 0),
+n AS (SELECT * FROM c WHERE rk = 1), o AS (SELECT * FROM c WHERE rk = 2)
+SELECT coalesce(n.path, o.path) AS path, coalesce(n.i, o.i) AS i, coalesce(n.j, o.j) AS j,
+  CASE WHEN o.v IS NULL THEN 'added' WHEN n.v IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.v AS old_v, n.v AS new_v
+FROM n FULL OUTER JOIN o ON n.path = o.path AND n.i = o.i AND n.j = o.j
+WHERE o.v IS NULL OR n.v IS NULL OR NOT (o.v = n.v OR (isnan(o.v) AND isnan(n.v)))
+"""
