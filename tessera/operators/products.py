@@ -20,24 +20,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import bounded_broadcast
+from tessera.session import is_bounded
 
 
-def _only_operands(entries: DataFrame, ids: DataFrame) -> DataFrame:
-    """Entries of the operands listed in ``ids`` (one column, operand_id)."""
-    return entries.join(bounded_broadcast(ids.distinct()), "operand_id", "left_semi")
+def checked_pairs(pairs: DataFrame) -> tuple[DataFrame, bool]:
+    """The distinct pairs, broadcast when their count is within the bound.
+
+    One size check covers both the pairs and the operand ids derived from
+    them, which are never more numerous than twice the pairs.
+    """
+    distinct = pairs.select("left_id", "right_id").distinct()
+    small = is_bounded(distinct)
+    return (F.broadcast(distinct) if small else distinct), small
 
 
-def matvec_keyed(matrix: DataFrame, vector: DataFrame, keys: list[str]) -> DataFrame:
+def matvec_keyed(matrix: DataFrame, vector: DataFrame, keys: list[str],
+                 ids: DataFrame | None = None) -> DataFrame:
     """y = A x for vectors already tagged with their product keys.
 
     ``matrix``: (operand_id, i, j, v). ``vector``: keys..., ``_mat`` (the
     matrix operand it multiplies), ``j`` (its index) and ``_xv`` (its value).
+    ``ids`` (column operand_id), when given, restricts the matrix rows before
+    the shuffle; pass it broadcast-hinted when it is small.
     Returns keys..., i, v: one row per matrix row that meets a vector entry.
     """
-    a = _only_operands(matrix, vector.select(F.col("_mat").alias("operand_id"))).select(
-        F.col("operand_id").alias("_mat"), "i", "j", F.col("v").alias("_av")
-    )
+    if ids is not None:
+        matrix = matrix.join(ids, "operand_id", "left_semi")
+    a = matrix.select(F.col("operand_id").alias("_mat"), "i", "j", F.col("v").alias("_av"))
     return (
         a.join(vector, ["_mat", "j"], "inner")
         .groupBy(*keys, "i")
@@ -45,6 +54,12 @@ def matvec_keyed(matrix: DataFrame, vector: DataFrame, keys: list[str]) -> DataF
     )
 
 
+def left_ids(pairs: DataFrame, small: bool) -> DataFrame:
+    """The left operand ids of a pairs table, broadcast-hinted when ``small``."""
+    ids = pairs.select(F.col("left_id").alias("operand_id")).distinct()
+    return F.broadcast(ids) if small else ids
+
+
 def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame) -> DataFrame:
     """Matrix-vector products for every (left_id, right_id) pair.
 
@@ -52,12 +67,12 @@ def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame) -> DataFrame:
     stored rows; zeros left in them take part. Returns
     (left_id, right_id, i, v); a row meeting no vector entry is absent.
     """
-    p = bounded_broadcast(pairs.select("left_id", "right_id").distinct())
+    p, small = checked_pairs(pairs)
     tagged = vector.join(p, vector["operand_id"] == p["right_id"], "inner").select(
         "left_id", "right_id", F.col("left_id").alias("_mat"), F.col("i").alias("j"),
         F.col("v").alias("_xv"),
     )
-    return matvec_keyed(matrix, tagged, ["left_id", "right_id"])
+    return matvec_keyed(matrix, tagged, ["left_id", "right_id"], left_ids(p, small))
 
 
 def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -67,12 +82,12 @@ def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     table, for self-products). Returns (left_id, right_id, i, j, v); a cell
     that no pair of entries meets is absent, a cancelling sum stays 0.0.
     """
-    p = bounded_broadcast(pairs.select("left_id", "right_id").distinct())
+    p, small = checked_pairs(pairs)
     b = right.join(p, right["operand_id"] == p["right_id"], "inner").select(
         "left_id", "right_id", F.col("i").alias("_k"), F.col("j").alias("_j"),
         F.col("v").alias("_bv"),
     )
-    a = _only_operands(left, p.select(F.col("left_id").alias("operand_id"))).select(
+    a = left.join(left_ids(p, small), "operand_id", "left_semi").select(
         F.col("operand_id").alias("left_id"), "i", F.col("j").alias("_k"), F.col("v").alias("_av")
     )
     return (
@@ -89,11 +104,11 @@ def hadamard(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     not summed: a coordinate stored m times on the left and n times on the
     right gives m * n rows. Returns (left_id, right_id, coords, v).
     """
-    p = bounded_broadcast(pairs.select("left_id", "right_id").distinct())
+    p, small = checked_pairs(pairs)
     u = right.join(p, right["operand_id"] == p["right_id"], "inner").select(
         "left_id", "right_id", "coords", F.col("v").alias("_uv")
     )
-    t = _only_operands(left, p.select(F.col("left_id").alias("operand_id"))).select(
+    t = left.join(left_ids(p, small), "operand_id", "left_semi").select(
         F.col("operand_id").alias("left_id"), "coords", F.col("v").alias("_tv")
     )
     return t.join(u, ["left_id", "coords"], "inner").select(
@@ -108,7 +123,7 @@ def join_fanout(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
     index k: left_k = left rows with j = k, right_k = right rows with i = k.
     Returns (left_id, right_id, partial_products, heavy_k, heavy_share).
     """
-    p = bounded_broadcast(pairs.select("left_id", "right_id").distinct())
+    p, _ = checked_pairs(pairs)
     left_k = left.groupBy("operand_id", F.col("j").alias("k")).agg(F.count("*").alias("_lk"))
     right_k = right.groupBy("operand_id", F.col("i").alias("k")).agg(F.count("*").alias("_rk"))
     r = right_k.join(p, right_k["operand_id"] == p["right_id"], "inner").select(

@@ -147,11 +147,14 @@ def matrix_chain_vector(spark: SparkSession, folder: str) -> DataFrame:
     y = products.matvec(mv, a, dense_vector(t)).select(
         F.col("left_id").alias("b_id"), F.col("right_id").alias("x_id"), "i", "v"
     )
-    tagged = y.join(mm, "b_id", "inner").select(
+    chains, small = products.checked_pairs(mm.select(F.col("a_id").alias("left_id"),
+                                                     F.col("b_id").alias("right_id")))
+    tagged = y.join(chains.select(F.col("left_id").alias("a_id"), F.col("right_id").alias("b_id")),
+                    "b_id", "inner").select(
         "a_id", "b_id", "x_id", F.col("a_id").alias("_mat"), F.col("i").alias("j"),
         F.col("v").alias("_xv"),
     )
-    return products.matvec_keyed(a, tagged, ["a_id", "b_id", "x_id"])
+    return products.matvec_keyed(a, tagged, ["a_id", "b_id", "x_id"], products.left_ids(chains, small))
 
 
 # Number of times repeated_matvec applies the matrix.
@@ -165,6 +168,8 @@ def repeated_matvec(spark: SparkSession, folder: str, steps: int = REPEAT_STEPS)
         F.col("n_rows").isNotNull() & (F.col("n_rows") == F.col("n_cols"))
     ).select(F.col("operand_id").alias("left_id"))
     pairs = requested_pairs(t, "matvec", "matrix", "vector").join(square, "left_id", "left_semi")
+    pairs, small = products.checked_pairs(pairs)
+    ids = products.left_ids(pairs, small)
     a = sparse_matrix(t)
     x = dense_vector(t)
     keys = ["left_id", "right_id"]
@@ -174,7 +179,7 @@ def repeated_matvec(spark: SparkSession, folder: str, steps: int = REPEAT_STEPS)
     )
     result = None
     for _ in range(steps):
-        result = products.matvec_keyed(a, current, keys)
+        result = products.matvec_keyed(a, current, keys, ids)
         current = result.select(
             "left_id", "right_id", F.col("left_id").alias("_mat"), F.col("i").alias("j"),
             F.col("v").alias("_xv"),

@@ -104,29 +104,45 @@ def bad_tokens(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def zero_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def text_profile(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One pass over grid, column and row text: per operand, its distinct
+    lines, most tokens on one line, unparseable tokens and zero tokens.
+
+    Returns (operand_id, lines, widest, bad, zeros); operands without lines
+    are absent.
+    """
+    # The token array is built once and then both measured and exploded;
+    # splitting inside the generator's row would repeat the split per token.
+    split_lines = distinct_lines(lines_of(lines, catalog, ("grid", "column", "row"))).select(
+        "operand_id", tokens(F.col("line")).alias("_toks")
+    )
+    toks = split_lines.select(
+        "operand_id", F.size("_toks").alias("_n"), F.posexplode_outer("_toks").alias("_pos", "_tok")
+    )
+    return toks.groupBy("operand_id").agg(
+        F.count_if(F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("lines"),
+        F.max("_n").alias("widest"),
+        F.count_if(F.col("_tok").isNotNull() & ~is_numeric(F.col("_tok"))).alias("bad"),
+        F.count_if(is_zero(numeric_value(F.col("_tok")))).alias("zeros"),
+    )
+
+
+def zero_counts(lines: DataFrame, catalog: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Zero tokens written in each grid, column or row operand.
 
     ``failed`` is true when any token is not a number; ``zeros`` is then null.
-    Operands with no lines count no zeros.
+    Operands with no lines count no zeros. ``profile`` is a precomputed
+    :func:`text_profile` of the same input.
     """
     wanted = catalog.where(F.col("layout").isin("grid", "column", "row")).select("operand_id")
-    toks = distinct_lines(lines_of(lines, catalog, ("grid", "column", "row"))).select(
-        "operand_id", F.explode(tokens(F.col("line"))).alias("token")
-    )
-    counted = toks.groupBy("operand_id").agg(
-        F.count_if(~is_numeric(F.col("token"))).alias("_bad"),
-        F.count_if(is_zero(numeric_value(F.col("token")))).alias("_zeros"),
-    )
-    return (
-        wanted.join(counted, "operand_id", "left")
-        .select(
-            "operand_id",
-            F.when(F.coalesce(F.col("_bad"), F.lit(0)) > 0, F.lit(None).cast("bigint"))
-            .otherwise(F.coalesce(F.col("_zeros"), F.lit(0)).cast("bigint"))
-            .alias("zeros"),
-            (F.coalesce(F.col("_bad"), F.lit(0)) > 0).alias("failed"),
-        )
+    counted = profile if profile is not None else text_profile(lines, catalog)
+    bad = F.coalesce(F.col("bad"), F.lit(0))
+    return wanted.join(counted, "operand_id", "left").select(
+        "operand_id",
+        F.when(bad > 0, F.lit(None).cast("bigint"))
+        .otherwise(F.coalesce(F.col("zeros"), F.lit(0)).cast("bigint"))
+        .alias("zeros"),
+        (bad > 0).alias("failed"),
     )
 
 
