@@ -35,6 +35,10 @@ def test_request_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert got.count() == got.select("request_id").distinct().count()
     ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert ok, why
+    streamed = requests.answered_products(spark, out)
+    batch = checked.read_request_products(spark, f"{scratch}/batch")
+    ok, why = same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
+    assert ok, why
 
 
 def test_text_load_stream_matches_batch_load(spark, scratch):
