@@ -35,20 +35,25 @@ def checked_pairs(pairs: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def matvec_keyed(matrix: DataFrame, vector: DataFrame, keys: list[str],
-                 ids: DataFrame | None = None) -> DataFrame:
+                 ids: DataFrame | None = None, hot_rows: int | None = None) -> DataFrame:
     """y = A x for vectors already tagged with their product keys.
 
     ``matrix``: (operand_id, i, j, v). ``vector``: keys..., ``_mat`` (the
     matrix operand it multiplies), ``j`` (its index) and ``_xv`` (its value).
     ``ids`` (column operand_id), when given, restricts the matrix rows before
-    the shuffle; pass it broadcast-hinted when it is small.
+    the shuffle; pass it broadcast-hinted when it is small. ``hot_rows``
+    salts columns holding more than that many matrix rows (see
+    :func:`salt_hot_keys`); adaptive execution splits hot columns otherwise.
     Returns keys..., i, v: one row per matrix row that meets a vector entry.
     """
     if ids is not None:
         matrix = matrix.join(ids, "operand_id", "left_semi")
     a = matrix.select(F.col("operand_id").alias("_mat"), "i", "j", F.col("v").alias("_av"))
+    join_keys = ["_mat", "j"]
+    if hot_rows is not None:
+        a, vector, join_keys = salt_hot_keys(a, vector, join_keys, "i", hot_rows)
     return (
-        a.join(vector, ["_mat", "j"], "inner")
+        a.join(vector, join_keys, "inner")
         .groupBy(*keys, "i")
         .agg(F.sum(F.col("_av") * F.col("_xv")).alias("v"))
     )
@@ -60,7 +65,8 @@ def left_ids(pairs: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(ids) if small else ids
 
 
-def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame) -> DataFrame:
+def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame,
+           hot_rows: int | None = None) -> DataFrame:
     """Matrix-vector products for every (left_id, right_id) pair.
 
     ``matrix`` (operand_id, i, j, v) and ``vector`` (operand_id, i, v) are
@@ -72,15 +78,49 @@ def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame) -> DataFrame:
         "left_id", "right_id", F.col("left_id").alias("_mat"), F.col("i").alias("j"),
         F.col("v").alias("_xv"),
     )
-    return matvec_keyed(matrix, tagged, ["left_id", "right_id"], left_ids(p, small))
+    return matvec_keyed(matrix, tagged, ["left_id", "right_id"], left_ids(p, small), hot_rows)
 
 
-def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def salt_hot_keys(big: DataFrame, other: DataFrame, keys: list[str], spread_col: str,
+                  hot_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split join keys that hold more than ``hot_rows`` rows of ``big``.
+
+    A key with n rows on the big side gets ceil(n / hot_rows) salt buckets:
+    its big rows are spread over them by a hash of ``spread_col`` and its rows
+    on the other side are copied once per bucket. Other keys keep bucket 0.
+    The hot-key table has at most (rows of big) / hot_rows entries, so it is
+    broadcast; counting is combined map-side before its shuffle.
+    Returns both sides with a ``_salt`` column and the join keys to use.
+    """
+    hot = (
+        big.groupBy(*keys).agg(F.count("*").alias("_n"))
+        .where(F.col("_n") > hot_rows)
+        .select(*keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
+    )
+    hot = F.broadcast(hot)
+    salted_big = big.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(spread_col), F.col("_buckets")).cast("int")
+        ),
+    ).drop("_buckets")
+    copied = other.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - F.lit(1)))
+    ).drop("_buckets")
+    return salted_big, copied, [*keys, "_salt"]
+
+
+def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame,
+           hot_rows: int | None = None) -> DataFrame:
     """Matrix-matrix products for every (left_id, right_id) pair.
 
     ``left`` and ``right`` are stored matrix rows (they may be the same
     table, for self-products). Returns (left_id, right_id, i, j, v); a cell
     that no pair of entries meets is absent, a cancelling sum stays 0.0.
+
+    Hot inner indices are split at run time by adaptive execution's skew
+    join. ``hot_rows`` additionally salts, before the shuffle, every inner
+    index with more than that many left rows (see :func:`salt_hot_keys`).
     """
     p, small = checked_pairs(pairs)
     b = right.join(p, right["operand_id"] == p["right_id"], "inner").select(
@@ -90,8 +130,11 @@ def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     a = left.join(left_ids(p, small), "operand_id", "left_semi").select(
         F.col("operand_id").alias("left_id"), "i", F.col("j").alias("_k"), F.col("v").alias("_av")
     )
+    keys = ["left_id", "_k"]
+    if hot_rows is not None:
+        a, b, keys = salt_hot_keys(a, b, keys, "i", hot_rows)
     return (
-        a.join(b, ["left_id", "_k"], "inner")
+        a.join(b, keys, "inner")
         .groupBy("left_id", "right_id", "i", F.col("_j").alias("j"))
         .agg(F.sum(F.col("_av") * F.col("_bv")).alias("v"))
     )

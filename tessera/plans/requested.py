@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.formatting import with_entry_line
 from tessera.operators import entries as ent
 from tessera.operators import products
-from tessera.session import persist_cut, work_path
+from tessera.session import hot_key_rows, persist_cut, work_path
 from tessera.sources import text
 from tessera.sources.tables import Tables, normalized_op
 
@@ -60,14 +60,14 @@ def matvec_dense(spark: SparkSession, folder: str) -> DataFrame:
     """A x for every requested table matrix-vector pair; the vector's stored zeros take part."""
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matvec", "matrix", "vector")
-    return products.matvec(pairs, sparse_matrix(t), dense_vector(t))
+    return products.matvec(pairs, sparse_matrix(t), dense_vector(t), hot_key_rows(spark))
 
 
 def matvec_sparse(spark: SparkSession, folder: str) -> DataFrame:
     """A x for every requested table pair with zeros dropped from both sides."""
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matvec", "matrix", "vector")
-    return products.matvec(pairs, sparse_matrix(t), sparse_vector(t))
+    return products.matvec(pairs, sparse_matrix(t), sparse_vector(t), hot_key_rows(spark))
 
 
 def matmul_sparse(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,14 +75,14 @@ def matmul_sparse(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matmul", "matrix", "matrix")
     m = sparse_matrix(t)
-    return products.matmul(pairs, m, m)
+    return products.matmul(pairs, m, m, hot_key_rows(spark))
 
 
 def matmul_dense(spark: SparkSession, folder: str) -> DataFrame:
     """A B for every requested table matrix pair; the right side's stored zeros take part."""
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matmul", "matrix", "matrix")
-    return products.matmul(pairs, sparse_matrix(t), dense_matrix(t))
+    return products.matmul(pairs, sparse_matrix(t), dense_matrix(t), hot_key_rows(spark))
 
 
 def _tensor_pairs(t: Tables) -> DataFrame:

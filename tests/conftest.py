@@ -1,10 +1,7 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB runner."""
+"""Shared fixtures: a local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -13,17 +10,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = (
-    "operands", "file_lines", "matrix_entries", "vector_entries", "tensor_entries",
-    "multiply_requests", "lineitem", "part", "embeddings",
-)
-
-
-def data_root() -> Path:
-    """The folder holding sf0.001, sf0.01 and sf0.1 (environment variable TEST_DATA_DIR)."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -49,46 +35,3 @@ def spark():
 def scratch():
     """A new empty folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="tessera-test-")
-
-
-def duck(folder: str):
-    """A DuckDB connection with every table of ``folder`` as a view."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, float) and math.isnan(value):
-        return "NaN"
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in row)
-
-
-def same_rows(got, want, rel=1e-9, abs_tol=1e-6) -> tuple[bool, str]:
-    """Compare two row lists as multisets, floats within tolerance."""
-    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
-    w = sorted((tuple(_norm(v) for v in r) for r in want), key=_sort_key)
-    if len(g) != len(w):
-        return False, f"row count {len(g)} != {len(w)}"
-    for a, b in zip(g, w):
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                if not (x == y or math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)):
-                    return False, f"{a} != {b}"
-            elif x != y:
-                return False, f"{a} != {b}"
-    return True, ""

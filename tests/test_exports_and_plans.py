@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, duck
+from tessera_testing import data_root, duck
 from tessera.functions.formatting import with_double_text
 from tessera.plans import degrees, exports, orders, requested, text_operands
 from tessera.sources import text

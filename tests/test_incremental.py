@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import data_root, same_rows
+from tessera_testing import data_root, same_rows
 from tessera.plans import checked, iterative, text_operands, versions
 from tessera.sources.tables import Tables
 from tessera.streaming import loads, requests

@@ -88,3 +88,36 @@ def test_result_does_not_depend_on_partitioning(spark):
         got = products.matmul(_pairs(spark, [(1, 2)]), mats, mats).collect()
         results.append(sorted((r.i, r.j, r.v) for r in got))
     assert results[0] == results[1] == results[2]
+
+
+def test_salting_hot_keys_keeps_results(spark):
+    # One inner index holds most rows, as a hot key would.
+    rng = np.random.default_rng(9)
+    a_rows = [(1, int(i), 0, float(rng.integers(1, 5))) for i in range(40)]
+    a_rows += [(1, int(i), int(k), 1.0) for i, k in zip(range(10), range(1, 11))]
+    b_rows = [(2, 0, int(j), float(j + 1)) for j in range(5)] + [(2, 3, 1, 2.0)]
+    mats = spark.createDataFrame(a_rows + b_rows, MATRIX)
+    vec = spark.createDataFrame([(3, 0, 2.0), (3, 3, -1.0)], VECTOR)
+    pairs = _pairs(spark, [(1, 2)])
+    plain = sorted(tuple(r) for r in products.matmul(pairs, mats, mats).collect())
+    salted = sorted(tuple(r) for r in products.matmul(pairs, mats, mats, hot_rows=3).collect())
+    assert plain == salted and len(plain) > 0
+    mv = _pairs(spark, [(1, 3)])
+    plain = sorted(tuple(r) for r in products.matvec(mv, mats, vec).collect())
+    salted = sorted(tuple(r) for r in products.matvec(mv, mats, vec, hot_rows=4).collect())
+    assert plain == salted and len(plain) > 0
+
+
+def test_hot_key_setting_reaches_the_products(spark):
+    from tessera.plans import requested
+    from tessera_testing import data_root, same_rows
+
+    folder = str(data_root() / "sf0.001")
+    plain = [tuple(r) for r in requested.matvec_dense(spark, folder).collect()]
+    spark.conf.set("spark.tessera.hotKeyRows", "5")
+    try:
+        salted = [tuple(r) for r in requested.matvec_dense(spark, folder).collect()]
+    finally:
+        spark.conf.unset("spark.tessera.hotKeyRows")
+    ok, why = same_rows(salted, plain)
+    assert ok, why
