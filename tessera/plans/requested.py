@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.formatting import with_entry_line
 from tessera.operators import entries as ent
 from tessera.operators import products
-from tessera.session import hot_key_rows, persist_cut, work_path
+from tessera.session import bounded_broadcast, hot_key_rows, persist_cut, work_path
 from tessera.sources import text
 from tessera.sources.tables import Tables, normalized_op
 
@@ -196,14 +196,20 @@ def text_matmul_report(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = out or work_path(spark, "text_matmul_report")
     t = Tables(spark, folder)
-    pairs = requested_pairs(t, "matmul", "matrix", "matrix", layout=None).join(
-        t.operands.where(F.col("layout") == "grid").select(F.col("operand_id").alias("left_id")),
-        "left_id", "left_semi",
-    ).join(
-        t.operands.where(F.col("layout") == "grid").select(F.col("operand_id").alias("right_id")),
-        "right_id", "left_semi",
+    grids = t.operands.where(F.col("layout") == "grid")
+    pairs = (
+        t.requests.where(normalized_op(F.col("op")) == "matmul")
+        .select("left_id", "right_id")
+        .distinct()
+        .join(grids.select(F.col("operand_id").alias("left_id")), "left_id", "left_semi")
+        .join(grids.select(F.col("operand_id").alias("right_id")), "right_id", "left_semi")
     )
-    grid = text.read_matrix(t.file_lines, t.operands)
+    ids = pairs.select(F.col("left_id").alias("operand_id")).unionByName(
+        pairs.select(F.col("right_id").alias("operand_id"))
+    ).distinct()
+    # Only the grids named in requested pairs are read.
+    wanted = t.operands.join(bounded_broadcast(ids), "operand_id", "left_semi")
+    grid = text.read_matrix(t.file_lines, wanted)
     # The product feeds both the export and the summary, so it is computed once
     # and kept in the shared checkpoint folder.
     product = persist_cut(products.matmul(pairs, grid, grid))

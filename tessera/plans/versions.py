@@ -106,9 +106,12 @@ def merge_landed_versions(spark: SparkSession, previous: str | None, landed: Tab
     replaces (upserts) the superseded version's. The winner is a maximum over
     all versions seen, so the result does not depend on the merge order.
     """
-    new_versions = landed.operands.where(
-        F.col("layout").isin("grid", "triplets") & F.col("path").isNotNull()
-    ).select("path", "operand_id", "modified_at")
+    # Every version with a path takes part in deciding the current one; only
+    # grid and triplet versions have matrix entries, so a path whose current
+    # version is anything else (or failed to load) keeps no entries.
+    new_versions = landed.operands.where(F.col("path").isNotNull()).select(
+        "path", "operand_id", "modified_at"
+    )
     if previous is not None:
         old_ledger = spark.read.parquet(f"{previous}/ledger")
         ledger = old_ledger.unionByName(new_versions).dropDuplicates(["operand_id"])
