@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import is_bounded
+from tessera.session import is_bounded, persist_cut
 
 
 def checked_pairs(pairs: DataFrame) -> tuple[DataFrame, bool]:
@@ -29,7 +29,9 @@ def checked_pairs(pairs: DataFrame) -> tuple[DataFrame, bool]:
     One size check covers both the pairs and the operand ids derived from
     them, which are never more numerous than twice the pairs.
     """
-    distinct = pairs.select("left_id", "right_id").distinct()
+    # The pairs feed several branches of the product plan; written once as a
+    # table, they are computed once and the size check reads the small table.
+    distinct = persist_cut(pairs.select("left_id", "right_id").distinct(), "pairs")
     small = is_bounded(distinct)
     return (F.broadcast(distinct) if small else distinct), small
 
