@@ -380,3 +380,98 @@ SELECT a.operand_id, a.coords[1] AS c0, a.coords[2] AS c1, a.coords[3] AS c2,
        CASE WHEN len(a.coords) >= 4 THEN a.coords[4] END AS c3, a.v * b.v AS v
 FROM t a JOIN t b ON a.operand_id = b.operand_id AND a.coords = b.coords
 """
+
+
+def chain_bracketing_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """For every requested chain A·B·x, the join work of each bracketing.
+
+    Chains are those of matrix_chain_vector. Work is counted in partial
+    products (matched entry pairs, every stored copy counted):
+    ``ab_partial_products`` to form AB; ``bx_partial_products`` to form
+    y = Bx; ``a_bx_partial_products`` to form A y. ``cheaper`` is 'A(Bx)'
+    when bx + a_bx is at most ab (forming AB alone already costs ab), else
+    '(AB)x'. Returns a_id, b_id, x_id and those four columns.
+    """
+    t = Tables(spark, folder)
+    mm = requested_pairs(t, "matmul", "matrix", "matrix")
+    mv = requested_pairs(t, "matvec", "matrix", "vector")
+    a = sparse_matrix(t)
+    x = dense_vector(t)
+    ab = products.join_fanout(mm, a, a).select(
+        F.col("left_id").alias("a_id"), F.col("right_id").alias("b_id"),
+        F.col("partial_products").alias("ab_partial_products"),
+    )
+    # Stored entries per column of each matrix and per index of each vector.
+    col_counts = a.groupBy("operand_id", "j").agg(F.count("*").alias("_ncol"))
+    x_counts = x.groupBy(F.col("operand_id").alias("x_id"), F.col("i").alias("j")).agg(
+        F.count("*").alias("_nx")
+    )
+    bx_work = (
+        mv.select(F.col("left_id").alias("b_id"), F.col("right_id").alias("x_id"))
+        .join(col_counts.withColumnRenamed("operand_id", "b_id"), "b_id", "inner")
+        .join(x_counts, ["x_id", "j"], "inner")
+        .groupBy("b_id", "x_id")
+        .agg(F.sum(F.col("_ncol") * F.col("_nx")).alias("bx_partial_products"))
+    )
+    # Rows of y = Bx are the indices A's columns meet in the second product.
+    y_rows = products.matvec(mv, a, x).select(
+        F.col("left_id").alias("b_id"), F.col("right_id").alias("x_id"), F.col("i").alias("j")
+    )
+    chains = ab.select("a_id", "b_id").join(
+        mv.select(F.col("left_id").alias("b_id"), F.col("right_id").alias("x_id")), "b_id", "inner"
+    )
+    a_y_work = (
+        chains.join(y_rows, ["b_id", "x_id"], "inner")
+        .join(col_counts.withColumnRenamed("operand_id", "a_id"), ["a_id", "j"], "inner")
+        .groupBy("a_id", "b_id", "x_id")
+        .agg(F.sum("_ncol").alias("a_bx_partial_products"))
+    )
+    out = (
+        chains.join(ab, ["a_id", "b_id"], "inner")
+        .join(bx_work, ["b_id", "x_id"], "left")
+        .join(a_y_work, ["a_id", "b_id", "x_id"], "left")
+        .select(
+            "a_id", "b_id", "x_id",
+            F.col("ab_partial_products").cast("bigint").alias("ab_partial_products"),
+            F.coalesce(F.col("bx_partial_products"), F.lit(0)).cast("bigint").alias("bx_partial_products"),
+            F.coalesce(F.col("a_bx_partial_products"), F.lit(0)).cast("bigint").alias("a_bx_partial_products"),
+        )
+    )
+    return out.withColumn(
+        "cheaper",
+        F.when(
+            F.col("bx_partial_products") + F.col("a_bx_partial_products") <= F.col("ab_partial_products"),
+            F.lit("A(Bx)"),
+        ).otherwise(F.lit("(AB)x")),
+    )
+
+
+CHAIN_BRACKETING_COST_SQL = f"""
+WITH mm AS ({_pairs_sql('matmul', 'matrix', 'matrix')}),
+mv AS ({_pairs_sql('matvec', 'matrix', 'vector')}),
+a AS ({_MATRIX_ROWS_SQL} AND v <> 0),
+x AS ({_VECTOR_ROWS_SQL}),
+ab AS (
+  SELECT mm.left_id AS a_id, mm.right_id AS b_id, count(b.i) AS abp
+  FROM mm LEFT JOIN a l ON l.operand_id = mm.left_id LEFT JOIN a b ON b.operand_id = mm.right_id AND b.i = l.j
+  GROUP BY ALL
+),
+bx AS (
+  SELECT mv.left_id AS b_id, mv.right_id AS x_id, count(*) AS bxp
+  FROM mv JOIN a b ON b.operand_id = mv.left_id JOIN x ON x.operand_id = mv.right_id AND x.i = b.j GROUP BY ALL
+),
+y AS (
+  SELECT DISTINCT mv.left_id AS b_id, mv.right_id AS x_id, b.i AS j
+  FROM mv JOIN a b ON b.operand_id = mv.left_id JOIN x ON x.operand_id = mv.right_id AND x.i = b.j
+),
+ay AS (
+  SELECT mm.left_id AS a_id, y.b_id, y.x_id, count(*) AS ayp
+  FROM mm JOIN y ON y.b_id = mm.right_id JOIN a l ON l.operand_id = mm.left_id AND l.j = y.j GROUP BY ALL
+)
+SELECT ab.a_id, ab.b_id, mv.right_id AS x_id, ab.abp AS ab_partial_products,
+       coalesce(bx.bxp, 0) AS bx_partial_products, coalesce(ay.ayp, 0) AS a_bx_partial_products,
+       CASE WHEN coalesce(bx.bxp, 0) + coalesce(ay.ayp, 0) <= ab.abp THEN 'A(Bx)' ELSE '(AB)x' END AS cheaper
+FROM ab JOIN mv ON mv.left_id = ab.b_id
+LEFT JOIN bx ON bx.b_id = ab.b_id AND bx.x_id = mv.right_id
+LEFT JOIN ay ON ay.a_id = ab.a_id AND ay.b_id = ab.b_id AND ay.x_id = mv.right_id
+"""
