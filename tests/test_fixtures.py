@@ -11,7 +11,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import products
 from tessera.sources import text
