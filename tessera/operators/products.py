@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import is_bounded, persist_cut
+from tessera.session import bounded_broadcast, is_bounded, persist_cut
 
 
 def checked_pairs(pairs: DataFrame) -> tuple[DataFrame, bool]:
@@ -90,8 +90,9 @@ def salt_hot_keys(big: DataFrame, other: DataFrame, keys: list[str], spread_col:
     A key with n rows on the big side gets ceil(n / hot_rows) salt buckets:
     its big rows are spread over them by a hash of ``spread_col`` and its rows
     on the other side are copied once per bucket. Other keys keep bucket 0.
-    The hot-key table has at most (rows of big) / hot_rows entries, so it is
-    broadcast; counting is combined map-side before its shuffle.
+    The hot-key table has at most (rows of big) / hot_rows entries; it is
+    written once and broadcast behind a size check. Counting is combined
+    map-side before its shuffle.
     Returns both sides with a ``_salt`` column and the join keys to use.
     """
     hot = (
@@ -99,7 +100,9 @@ def salt_hot_keys(big: DataFrame, other: DataFrame, keys: list[str], spread_col:
         .where(F.col("_n") > hot_rows)
         .select(*keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
     )
-    hot = F.broadcast(hot)
+    # Both sides use the hot-key table: it is written once, then broadcast when
+    # its size check passes (it has at most rows / hot_rows entries).
+    hot = bounded_broadcast(persist_cut(hot, "hot_keys"))
     salted_big = big.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
