@@ -249,3 +249,21 @@ def test_line_numbers_across_files_and_repeats(spark):
 
     got = sorted((r.file_name, r.byte_offset, r.line_no) for r in number_lines(lines, block_bits=1).collect())
     assert got == [("a.tsv", 0, 0), ("a.tsv", 4, 1), ("b.tsv", 0, 2), ("b.tsv", 2, 3)]
+
+
+def test_line_numbers_hold_with_many_splits_and_small_blocks(spark):
+    from tessera.operators.lines import number_lines
+    from tessera.plans.text_operands import NUMBER_LINES_SQL
+    from tessera_testing import data_root, duck, same_rows
+
+    folder = str(data_root() / "sf0.01")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = spark.read.parquet(f"{folder}/file_lines.parquet").repartition(13)
+        got = number_lines(lines.select("operand_id", "file_name", "byte_offset"), block_bits=6).select(
+            "operand_id", "file_name", "byte_offset", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    ok, why = same_rows([tuple(r) for r in got], duck(folder).execute(NUMBER_LINES_SQL).fetchall())
+    assert ok, why
