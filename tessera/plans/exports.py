@@ -2,7 +2,7 @@
 
 Lines are built with Spark string expressions (see
 :mod:`tessera.functions.formatting`) and written by every task in
-parallel with ``DataFrame.write.text``; nothing passes through the driver.
+parallel with ``DataFrame.write.text``; nothing passes through the Spark driver.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 All square matrices iterate together: each step is one distributed
 matrix-vector product over every still-active operand, one grouped norm,
-and one scaling. The driver only runs the fixed loop; every intermediate
+and one scaling. The Spark driver only runs the fixed loop; every intermediate
 vector is written to the shared checkpoint folder so the plan stays short
 and a lost executor recomputes one step, not the whole chain.
 """
