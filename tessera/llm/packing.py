@@ -27,7 +27,7 @@ END_OF_TEXT = 1
 # Lengths are planned in classes of so many tokens, each document taken at its class's upper end.
 CLASS_TOKENS = 8
 _MAX_STEPS = 5_000
-# The program is solved when no better solution could save more than this share of sequences.
+# The program is solved when no better solution could save more than this share of sequences, or a whole one.
 _GAP = 5e-4
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
@@ -93,12 +93,15 @@ def weigh_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tupl
     enters the basis until none is worth more than the sequence it takes.
     """
     patterns = np.diag((capacity // sizes).astype(float))
-    inverse = np.diag(1 / np.diag(patterns)) if len(sizes) else patterns
+    if not len(sizes):
+        return patterns, demand
+    inverse = np.diag(1 / np.diag(patterns))
     for _ in range(_MAX_STEPS):
         prices = inverse.sum(axis=0)
         entering = _best_pattern(prices, sizes, capacity)
         # Prices divided by the best pattern's worth are a feasible dual, hence a bound from below.
-        if not len(sizes) or (prices * entering).sum() <= 1 + _GAP:
+        worth = (prices * entering).sum()
+        if worth <= 1 + _GAP or (prices * demand).sum() * (1 - 1 / worth) < 1:
             break
         times, change = (inverse * demand).sum(axis=1), (inverse * entering).sum(axis=1)
         rising = change > 1e-9

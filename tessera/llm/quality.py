@@ -74,7 +74,9 @@ def _repeat_words(words: Column, width: int = 3) -> Column:
         )
 
     # The last places have no full window; hashed without the missing words, they equal no other.
-    windows = F.transform(words, lambda word, k: F.xxhash64(word, *(F.get(words, k + j) for j in range(1, width))))
+    windows = let(
+        words, lambda w: F.transform(w, lambda word, k: F.xxhash64(word, *(F.get(w, k + j) for j in range(1, width))))
+    )
     some = let(
         windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(F.lit(0))
     )
@@ -151,7 +153,9 @@ def clean(docs: DataFrame) -> DataFrame:
 
     A column ``n_chars`` is brought up to date with the text.
     """
-    judged = assess(docs.select(F.struct(*docs.columns).alias("doc"), "text"), id_col="doc").where("kept")
+    judged = assess(docs.select(F.struct(*docs.columns).alias("doc"), "text"), id_col="doc")
+    # Numbered rows keep the filter above the rules; moved below, it would work them all out a second time.
+    judged = judged.withColumn("row", F.monotonically_increasing_id()).where("kept")
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return judged.select(
         *(new.get(name, F.col("doc_id").getField(name)).alias(name) for name in docs.columns)

@@ -104,16 +104,16 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, steps: i
     weights, bias = np.zeros(len(scale)), 0.0
     ahead_bias, t = bias, 1.0
     # The curvature is at most a quarter of the largest eigenvalue, found by power iteration.
-    balance, ahead, size = _balance(labels), np.ones(len(scale)), 1.0
+    ahead, size = np.ones(len(scale)), 1.0
     for _ in range(20):
-        ahead = np.bincount(column, value * (balance * (np.bincount(row, value * ahead[column], n) + 1))[row], len(scale))
+        ahead = np.bincount(column, value * ((np.bincount(row, value * ahead[column], n) + 1) / n)[row], len(scale))
         size = max(1e-9, math.sqrt((ahead**2).sum()))
         ahead = ahead / size
     step = 2.0 / (1.0 + size)
     ahead = weights
     for _ in range(steps):
         z = np.bincount(row, value * ahead[column], n) + ahead_bias
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels) * balance
+        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels) / n
         new = ahead - step * (np.bincount(column, value * error[row], len(scale)) + 1e-5 * ahead)
         new_bias = ahead_bias - step * error.sum()
         after = (1 + math.sqrt(1 + 4 * t * t)) / 2
@@ -122,12 +122,6 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, steps: i
     return weights * scale, bias
 
 
-def _balance(labels: np.ndarray) -> np.ndarray:
-    """Row weights that give both labels the same total and sum to one."""
-    share = labels.mean()
-    return np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
-
-
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Fit the classifier to the columns ``text`` and ``label`` (1 toxic, 0 clean).
 
