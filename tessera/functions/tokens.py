@@ -14,16 +14,15 @@ SEPARATOR_PATTERN = r"[\s,]+"
 
 # A numeric token, in ASCII only: optional sign, digits with an optional
 # fraction (or a fraction alone), optional exponent; or NaN, Inf, Infinity in
-# any case with an optional sign.
+# any case with an optional sign. (\z is the very end; $ would allow a line end after it.)
 NUMERIC_PATTERN = (
     r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:nan|inf|infinity))$"
+    r"|(?i:nan|inf|infinity))\z"
 )
 
 # A whole number written as a coordinate: optional sign, ASCII digits,
 # optionally a point followed only by zeros ("2.0" is 2, "2.5" is not whole).
-WHOLE_PATTERN = r"^[+-]?[0-9]+(?:\.0*)?$"
-
+WHOLE_PATTERN = r"^[+-]?[0-9]+(?:\.0*)?\z"
 
 
 def tokens(line: Column) -> Column:

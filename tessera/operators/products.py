@@ -7,7 +7,7 @@ product is planned once for all pairs:
   (a join with the small pairs table, broadcast behind a size check);
 * the left entries are joined to them on (left operand, inner index), so the
   shuffle key is the inner index, not the operand, and one large operand
-  spreads over many tasks; adaptive execution splits any hot index further;
+  spreads over many tasks; an index that forms too many products is split;
 * a grouped sum per result cell is combined map-side before its shuffle.
 
 Inputs are stored rows: a coordinate stored twice takes part twice, so a
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from tessera.session import bounded_broadcast, is_bounded, persist_cut
 
+# Row pairs that one join key may form in one task; keys with more are split.
+KEY_WORK = 20_000_000
+
 
 def checked_pairs(pairs: DataFrame) -> tuple[DataFrame, bool]:
     """The distinct pairs, broadcast when their count is within the bound.
@@ -37,23 +40,20 @@ def checked_pairs(pairs: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def matvec_keyed(matrix: DataFrame, vector: DataFrame, keys: list[str],
-                 ids: DataFrame | None = None, hot_rows: int | None = None) -> DataFrame:
+                 ids: DataFrame | None = None, key_work: int = KEY_WORK) -> DataFrame:
     """y = A x for vectors already tagged with their product keys.
 
     ``matrix``: (operand_id, i, j, v). ``vector``: keys..., ``_mat`` (the
     matrix operand it multiplies), ``j`` (its index) and ``_xv`` (its value).
     ``ids`` (column operand_id), when given, restricts the matrix rows before
-    the shuffle; pass it broadcast-hinted when it is small. ``hot_rows``
-    salts columns holding more than that many matrix rows (see
-    :func:`salt_hot_keys`); adaptive execution splits hot columns otherwise.
+    the shuffle; pass it broadcast-hinted when it is small. Columns forming
+    more than ``key_work`` partial products are split (see :func:`split_hot_keys`).
     Returns keys..., i, v: one row per matrix row that meets a vector entry.
     """
     if ids is not None:
         matrix = matrix.join(ids, "operand_id", "left_semi")
     a = matrix.select(F.col("operand_id").alias("_mat"), "i", "j", F.col("v").alias("_av"))
-    join_keys = ["_mat", "j"]
-    if hot_rows is not None:
-        a, vector, join_keys = salt_hot_keys(a, vector, join_keys, "i", hot_rows)
+    a, vector, join_keys = split_hot_keys(a, vector, ["_mat", "j"], key_work)
     return (
         a.join(vector, join_keys, "inner")
         .groupBy(*keys, "i")
@@ -68,7 +68,7 @@ def left_ids(pairs: DataFrame, small: bool) -> DataFrame:
 
 
 def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame,
-           hot_rows: int | None = None) -> DataFrame:
+           key_work: int = KEY_WORK) -> DataFrame:
     """Matrix-vector products for every (left_id, right_id) pair.
 
     ``matrix`` (operand_id, i, j, v) and ``vector`` (operand_id, i, v) are
@@ -80,52 +80,53 @@ def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame,
         "left_id", "right_id", F.col("left_id").alias("_mat"), F.col("i").alias("j"),
         F.col("v").alias("_xv"),
     )
-    return matvec_keyed(matrix, tagged, ["left_id", "right_id"], left_ids(p, small), hot_rows)
+    return matvec_keyed(matrix, tagged, ["left_id", "right_id"], left_ids(p, small), key_work)
 
 
-def salt_hot_keys(big: DataFrame, other: DataFrame, keys: list[str], spread_col: str,
-                  hot_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Split join keys that hold more than ``hot_rows`` rows of ``big``.
+def split_hot_keys(left: DataFrame, right: DataFrame, keys: list[str],
+                   key_work: int = KEY_WORK) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split join keys that would form more than ``key_work`` row pairs.
 
-    A key with n rows on the big side gets ceil(n / hot_rows) salt buckets:
-    its big rows are spread over them by a hash of ``spread_col`` and its rows
-    on the other side are copied once per bucket. Other keys keep bucket 0.
-    The hot-key table has at most (rows of big) / hot_rows entries; it is
-    written once and broadcast behind a size check. Counting is combined
-    map-side before its shuffle.
+    A key with l left and r right rows gets ceil(l * r / key_work) buckets, at
+    most one for each row of its larger side: those rows are spread over the
+    buckets and the smaller side's rows are copied to each. Other keys keep
+    one bucket. Counting is combined map-side before its shuffle, and the
+    table of hot keys is written once and broadcast behind a size check.
     Returns both sides with a ``_salt`` column and the join keys to use.
     """
-    hot = (
-        big.groupBy(*keys).agg(F.count("*").alias("_n"))
-        .where(F.col("_n") > hot_rows)
-        .select(*keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
+    counts = left.groupBy(*keys).agg(F.count("*").alias("_l")).join(
+        right.groupBy(*keys).agg(F.count("*").alias("_r")), keys
+    )
+    pairs = F.col("_l").cast("double") * F.col("_r")
+    hot = counts.where(pairs > key_work).select(
+        *keys,
+        F.least(F.ceil(pairs / key_work), F.greatest("_l", "_r")).cast("int").alias("_buckets"),
+        (F.col("_l") >= F.col("_r")).alias("_left_spread"),
     )
-    # Both sides use the hot-key table: it is written once, then broadcast when
-    # its size check passes (it has at most rows / hot_rows entries).
     hot = bounded_broadcast(persist_cut(hot, "hot_keys"))
-    salted_big = big.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(spread_col), F.col("_buckets")).cast("int")
-        ),
-    ).drop("_buckets")
-    copied = other.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - F.lit(1)))
-    ).drop("_buckets")
-    return salted_big, copied, [*keys, "_salt"]
+
+    def salted(side: DataFrame, spread):
+        own = F.array(F.pmod(F.xxhash64(*side.columns), F.col("_buckets")).cast("int"))
+        salts = (
+            F.when(F.col("_buckets").isNull(), F.array(F.lit(0)))
+            .when(spread, own)
+            .otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))
+        )
+        return side.join(hot, keys, "left").withColumn("_salt", F.explode(salts)).drop("_buckets", "_left_spread")
+
+    return salted(left, F.col("_left_spread")), salted(right, ~F.col("_left_spread")), [*keys, "_salt"]
 
 
 def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame,
-           hot_rows: int | None = None) -> DataFrame:
+           key_work: int = KEY_WORK) -> DataFrame:
     """Matrix-matrix products for every (left_id, right_id) pair.
 
     ``left`` and ``right`` are stored matrix rows (they may be the same
     table, for self-products). Returns (left_id, right_id, i, j, v); a cell
     that no pair of entries meets is absent, a cancelling sum stays 0.0.
 
-    Hot inner indices are split at run time by adaptive execution's skew
-    join. ``hot_rows`` additionally salts, before the shuffle, every inner
-    index with more than that many left rows (see :func:`salt_hot_keys`).
+    Inner indices that form more than ``key_work`` partial products are split
+    before the shuffle, whichever side is heavy (see :func:`split_hot_keys`).
     """
     p, small = checked_pairs(pairs)
     b = right.join(p, right["operand_id"] == p["right_id"], "inner").select(
@@ -135,9 +136,7 @@ def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame,
     a = left.join(left_ids(p, small), "operand_id", "left_semi").select(
         F.col("operand_id").alias("left_id"), "i", F.col("j").alias("_k"), F.col("v").alias("_av")
     )
-    keys = ["left_id", "_k"]
-    if hot_rows is not None:
-        a, b, keys = salt_hot_keys(a, b, keys, "i", hot_rows)
+    a, b, keys = split_hot_keys(a, b, ["left_id", "_k"], key_work)
     return (
         a.join(b, keys, "inner")
         .groupBy("left_id", "right_id", "i", F.col("_j").alias("j"))
@@ -145,7 +144,8 @@ def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame,
     )
 
 
-def hadamard(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def hadamard(pairs: DataFrame, left: DataFrame, right: DataFrame,
+             key_work: int = KEY_WORK) -> DataFrame:
     """Element-wise tensor products for every (left_id, right_id) pair.
 
     ``left`` and ``right`` are valid tensor rows (operand_id, coords, v),
@@ -159,7 +159,8 @@ def hadamard(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     t = left.join(left_ids(p, small), "operand_id", "left_semi").select(
         F.col("operand_id").alias("left_id"), "coords", F.col("v").alias("_tv")
     )
-    return t.join(u, ["left_id", "coords"], "inner").select(
+    t, u, keys = split_hot_keys(t, u, ["left_id", "coords"], key_work)
+    return t.join(u, keys, "inner").select(
         "left_id", "right_id", "coords", (F.col("_tv") * F.col("_uv")).alias("v")
     )
 

@@ -9,10 +9,11 @@ Each is a join on the part key and a grouped sum; no operand is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import is_zero
+from tessera.operators.products import split_hot_keys
 from tessera.sources.tables import read_table
 
 # Part sizes at or below this are "small" in order_small_part_totals.
@@ -72,7 +73,8 @@ def _times_matrix(a: DataFrame, b: DataFrame) -> DataFrame:
     """A B for single matrices a (i, j, v) and b (k, j, w)."""
     left = a.select("i", F.col("j").alias("_k"), F.col("v").alias("_a"))
     right = b.select(F.col("k").alias("_k"), "j", F.col("w").alias("_b"))
-    return left.join(right, "_k", "inner").groupBy("i", "j").agg(
+    left, right, keys = split_hot_keys(left, right, ["_k"])
+    return left.join(right, keys, "inner").groupBy("i", "j").agg(
         F.sum(F.col("_a") * F.col("_b")).alias("v")
     )
 
@@ -90,6 +92,11 @@ def order_supplier_product(spark: SparkSession, folder: str) -> DataFrame:
     return _times_matrix(_sparse_order_part(spark, folder), b)
 
 
+def _floored(value: Column) -> Column:
+    """floor as a double: beyond 2^52, infinite and NaN values are already whole or stay as they are."""
+    return F.when(F.abs(value) < 2.0**52, F.floor(value).cast("double")).otherwise(value)
+
+
 def embedding_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """E[k, p] = floor(element p of part k's embedding * 1024), zeros kept.
 
@@ -102,7 +109,7 @@ def embedding_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return cells.where(F.col("e").isNotNull()).select(
         "k",
         F.col("p").cast("bigint").alias("j"),
-        F.floor(F.col("e").cast("double") * EMBEDDING_SCALE).cast("double").alias("w"),
+        _floored(F.col("e").cast("double") * EMBEDDING_SCALE).alias("w"),
     )
 
 

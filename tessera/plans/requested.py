@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.formatting import with_entry_line
 from tessera.operators import entries as ent
 from tessera.operators import products
-from tessera.session import bounded_broadcast, hot_key_rows, persist_cut, work_path
+from tessera.session import bounded_broadcast, persist_cut, work_path
 from tessera.sources import text
 from tessera.sources.tables import Tables, normalized_op
 
@@ -60,14 +60,14 @@ def matvec_dense(spark: SparkSession, folder: str) -> DataFrame:
     """A x for every requested table matrix-vector pair; the vector's stored zeros take part."""
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matvec", "matrix", "vector")
-    return products.matvec(pairs, sparse_matrix(t), dense_vector(t), hot_key_rows(spark))
+    return products.matvec(pairs, sparse_matrix(t), dense_vector(t))
 
 
 def matvec_sparse(spark: SparkSession, folder: str) -> DataFrame:
     """A x for every requested table pair with zeros dropped from both sides."""
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matvec", "matrix", "vector")
-    return products.matvec(pairs, sparse_matrix(t), sparse_vector(t), hot_key_rows(spark))
+    return products.matvec(pairs, sparse_matrix(t), sparse_vector(t))
 
 
 def matmul_sparse(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,14 +75,14 @@ def matmul_sparse(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matmul", "matrix", "matrix")
     m = sparse_matrix(t)
-    return products.matmul(pairs, m, m, hot_key_rows(spark))
+    return products.matmul(pairs, m, m)
 
 
 def matmul_dense(spark: SparkSession, folder: str) -> DataFrame:
     """A B for every requested table matrix pair; the right side's stored zeros take part."""
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matmul", "matrix", "matrix")
-    return products.matmul(pairs, sparse_matrix(t), dense_matrix(t), hot_key_rows(spark))
+    return products.matmul(pairs, sparse_matrix(t), dense_matrix(t))
 
 
 def _tensor_pairs(t: Tables) -> DataFrame:
@@ -103,13 +103,16 @@ def tensor_hadamard_rejected(spark: SparkSession, folder: str) -> DataFrame:
     ).select("left_id", "right_id", "left_order", "right_order")
 
 
-def tensor_hadamard(spark: SparkSession, folder: str) -> DataFrame:
+def tensor_hadamard(spark: SparkSession, folder: str, rejected: str | None = None) -> DataFrame:
     """Element-wise products of every requested pair of table tensors of equal order.
 
+    Pairs of unequal order are reported in a table at ``rejected`` (default: a new folder).
+
     Nothing is summed: a coordinate stored m times on the left and n times
     on the right gives m * n rows. Returns left_id, right_id, c0..c3, v.
     """
     t = Tables(spark, folder)
+    tensor_hadamard_rejected(spark, folder).write.parquet(rejected or work_path(spark, "hadamard-rejected"))
     pairs = _tensor_pairs(t).where(F.col("left_order") == F.col("right_order"))
     valid = ent.valid_tensor_rows(t.tensor_entries, t.operands).select("operand_id", "coords", "v")
     return ent.with_c_columns(products.hadamard(pairs, valid, valid), keep=("left_id", "right_id"))

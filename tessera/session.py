@@ -32,16 +32,6 @@ def build_session(app_name: str = "tessera", master: str | None = None) -> Spark
     return builder.getOrCreate()
 
 
-# Session setting: salt product join keys holding more than this many rows.
-HOT_KEY_ROWS_CONF = "spark.tessera.hotKeyRows"
-
-
-def hot_key_rows(spark: SparkSession) -> int | None:
-    """Row count above which product join keys are salted (unset: leave skew to AQE)."""
-    value = spark.conf.get(HOT_KEY_ROWS_CONF, None)
-    return int(value) if value else None
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

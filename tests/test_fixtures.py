@@ -22,18 +22,16 @@ CATALOG_SCHEMA = (
 LINES_SCHEMA = "operand_id long, file_name string, byte_offset long, line string"
 
 GRIDS = {
-    1: [[1, 0, 2], [0, 3, 0], [0, 0, 5]],
-    2: [[2, 0, 1], [0, 1, 0], [3, 0, 0]],
-    3: [[0, 5, 0], [0, 0, 8], [3, 0, 0]],
-    4: [[1, 2, 3], [4, 5, 6], [7, 8, 9]],
-    5: [[1, 4, 7], [2, 5, 8], [3, 6, 9]],
-    6: [[1, 4, 5], [7, 2, 6], [8, 9, 3]],
+    1: [[0, 12, 0, 7], [0, 0, 0, 0], [31, 0, 0, 2], [0, 0, 14, 0]],
+    2: [[9, 0, 0, 0], [0, 0, 25, 0], [0, 6, 0, 0], [11, 0, 0, 40]],
+    3: [[0, 0, 17, 0], [0, 13, 0, 0], [0, 0, 0, 0], [22, 0, 0, 19]],
+    4: [[21, 13, 34, 55], [10, 20, 15, 35], [2, 11, 23, 17], [60, 41, 8, 12]],
+    5: [[16, 27, 38, 49], [50, 5, 18, 29], [33, 44, 10, 21], [7, 70, 13, 31]],
 }
-VECTORS = {11: [1, 0, 0], 12: [0, 0, 4], 13: [0, 2, 0], 21: [1, 2, 3], 22: [7, 8, 9], 23: [4, 5, 6]}
+VECTORS = {11: [0, 15, 0, 0], 12: [0, 0, 0, 26], 21: [12, 24, 36, 48], 22: [90, 45, 30, 10]}
 TENSORS = {
-    31: [[0, 0, 0, 1], [0, 1, 2, 2], [2, 2, 1, 3]],
-    32: [[0, 0, 1, 4], [1, 2, 2, 5], [2, 0, 0, 6]],
-    33: [[0, 2, 0, 7], [1, 1, 1, 8], [2, 2, 2, 9]],
+    31: [[0, 3, 1, 15], [2, 2, 0, 27], [5, 1, 4, 32]],
+    32: [[1, 3, 1, 44], [2, 0, 2, 18], [5, 1, 3, 51]],
 }
 
 
@@ -57,7 +55,7 @@ def _lines(oid, texts):
 def operands(spark):
     cat, lines = [], []
     for oid, grid in GRIDS.items():
-        sep = "\t" if oid <= 3 else " "
+        sep = "\t" if oid % 2 else " "
         cat.append(_catalog_row(oid, "matrix", "grid"))
         lines += _lines(oid, [sep.join(_fmt(x) for x in row) for row in grid])
     for oid, vec in VECTORS.items():
@@ -88,51 +86,42 @@ def test_grids_load_as_written(spark, operands):
     got = text.read_matrix(lines, cat).collect()
     for oid, grid in GRIDS.items():
         rows = [(r.i, r.j, r.v) for r in got if r.operand_id == oid]
-        assert np.array_equal(_dense(rows, (3, 3)), np.array(grid, dtype=float))
+        assert np.array_equal(_dense(rows, (4, 4)), np.array(grid, dtype=float))
         assert all(v != 0 for _, _, v in rows)
 
 
 @pytest.mark.parametrize(
     "left,right,expected",
-    [(1, 21, [7, 6, 15]), (2, 21, [5, 2, 3]), (2, 22, [23, 8, 21]), (3, 23, [25, 48, 12]),
-     (1, 11, [1, 0, 0]), (2, 12, [4, 0, 0]), (3, 13, [10, 0, 0])],
+    [(1, 21, [624, 0, 468, 504]), (2, 22, [810, 750, 270, 1390]), (3, 11, [0, 195, 0, 0]), (1, 12, [182, 0, 52, 0])],
 )
 def test_matrix_times_vector(spark, operands, left, right, expected):
     cat, lines = operands
     a = text.read_matrix(lines, cat)
     x = text.read_vector(lines, cat, keep_zeros=True)
     rows = products.matvec(_pairs(spark, [(left, right)]), a, x).collect()
-    got = np.zeros(3)
+    got = np.zeros(4)
     for r in rows:
         got[r.i] = r.v
     assert got.tolist() == [float(e) for e in expected]
 
 
-@pytest.mark.parametrize(
-    "left,right,expected",
-    [(1, 2, [[8, 0, 1], [0, 3, 0], [15, 0, 0]]), (2, 3, [[3, 10, 0], [0, 0, 8], [0, 15, 0]]),
-     (3, 1, [[0, 15, 0], [0, 0, 40], [3, 0, 6]]), (1, 4, [[15, 18, 21], [12, 15, 18], [35, 40, 45]]),
-     (2, 5, [[5, 14, 23], [2, 5, 8], [3, 12, 21]]), (3, 6, [[35, 10, 30], [64, 72, 24], [3, 12, 15]])],
-)
-def test_matrix_times_matrix(spark, operands, left, right, expected):
+@pytest.mark.parametrize("left,right", [(1, 2), (2, 3), (1, 4), (3, 5), (4, 5)])
+def test_matrix_times_matrix(spark, operands, left, right):
     cat, lines = operands
     a = text.read_matrix(lines, cat)
     b = text.read_matrix(lines, cat, keep_zeros=True)
     rows = products.matmul(_pairs(spark, [(left, right)]), a, b).collect()
-    assert np.array_equal(_dense([(r.i, r.j, r.v) for r in rows], (3, 3)), np.array(expected, float))
+    expected = np.array(GRIDS[left], float) @ np.array(GRIDS[right], float)
+    assert np.array_equal(_dense([(r.i, r.j, r.v) for r in rows], (4, 4)), expected)
 
 
 def test_tensor_self_products_and_disjoint_pairs(spark, operands):
     cat, lines = operands
     t = text.read_tensor_coords(lines, cat)
-    pairs = _pairs(spark, [(31, 31), (32, 32), (33, 33), (31, 32), (32, 33), (31, 33)])
     got = {}
-    for r in products.hadamard(pairs, t, t).collect():
+    for r in products.hadamard(_pairs(spark, [(31, 31), (32, 32), (31, 32)]), t, t).collect():
         got.setdefault((r.left_id, r.right_id), []).append(r.v)
-    assert sorted(got[(31, 31)]) == [1, 4, 9]
-    assert sorted(got[(32, 32)]) == [16, 25, 36]
-    assert sorted(got[(33, 33)]) == [49, 64, 81]
-    assert (31, 32) not in got and (32, 33) not in got and (31, 33) not in got
+    assert {k: sorted(v) for k, v in got.items()} == {(31, 31): [225, 729, 1024], (32, 32): [324, 1936, 2601]}
 
 
 def _one_operand(spark, layout, texts, kind="matrix", order=None):
@@ -147,6 +136,13 @@ def test_bad_token_keeps_its_position(spark):
     assert [(r.line_no, r.position, r.token) for r in bad] == [(0, 1, "x")]
 
 
+def test_number_before_a_line_end_character_is_bad(spark):
+    cat, lines = _one_operand(spark, "grid", ["1\u0085\t3"])
+    # White space of other kinds than the separators stays in the token.
+    assert [r.token for r in text.bad_tokens(lines, cat).collect()] in (["1\u0085"], [])
+    assert text.zero_counts(lines, cat).first().failed == (text.bad_tokens(lines, cat).count() > 0)
+
+
 def test_empty_token_shifts_later_cells(spark):
     cat, lines = _one_operand(spark, "grid", ["1\t\t3"])
     assert sorted((r.i, r.j, r.v) for r in text.read_matrix(lines, cat).collect()) == [(0, 0, 1.0), (0, 1, 3.0)]

@@ -4,6 +4,8 @@ the products, and independence from partitioning."""
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -90,34 +92,18 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert results[0] == results[1] == results[2]
 
 
-def test_salting_hot_keys_keeps_results(spark):
-    # One inner index holds most rows, as a hot key would.
-    rng = np.random.default_rng(9)
-    a_rows = [(1, int(i), 0, float(rng.integers(1, 5))) for i in range(40)]
-    a_rows += [(1, int(i), int(k), 1.0) for i, k in zip(range(10), range(1, 11))]
-    b_rows = [(2, 0, int(j), float(j + 1)) for j in range(5)] + [(2, 3, 1, 2.0)]
-    mats = spark.createDataFrame(a_rows + b_rows, MATRIX)
-    vec = spark.createDataFrame([(3, 0, 2.0), (3, 3, -1.0)], VECTOR)
+@pytest.mark.parametrize("left_rows,right_rows", [(40, 5), (5, 40)])
+def test_hot_keys_are_split_whichever_side_is_heavy(spark, left_rows, right_rows):
+    # One inner index forms most products, as a hot key would.
+    rows = [(1, i, 0, float(i % 5)) for i in range(left_rows)] + [(1, i, i + 1, 1.0) for i in range(10)]
+    rows += [(2, 0, j, float(j + 1)) for j in range(right_rows)] + [(2, 3, 1, 2.0)]
+    mats = spark.createDataFrame(rows, MATRIX)
     pairs = _pairs(spark, [(1, 2)])
     plain = sorted(tuple(r) for r in products.matmul(pairs, mats, mats).collect())
-    salted = sorted(tuple(r) for r in products.matmul(pairs, mats, mats, hot_rows=3).collect())
-    assert plain == salted and len(plain) > 0
-    mv = _pairs(spark, [(1, 3)])
-    plain = sorted(tuple(r) for r in products.matvec(mv, mats, vec).collect())
-    salted = sorted(tuple(r) for r in products.matvec(mv, mats, vec, hot_rows=4).collect())
-    assert plain == salted and len(plain) > 0
-
-
-def test_hot_key_setting_reaches_the_products(spark):
-    from tessera.plans import requested
-    from tessera_testing import data_root, same_rows
-
-    folder = str(data_root() / "sf0.001")
-    plain = [tuple(r) for r in requested.matvec_dense(spark, folder).collect()]
-    spark.conf.set("spark.tessera.hotKeyRows", "5")
-    try:
-        salted = [tuple(r) for r in requested.matvec_dense(spark, folder).collect()]
-    finally:
-        spark.conf.unset("spark.tessera.hotKeyRows")
-    ok, why = same_rows(salted, plain)
-    assert ok, why
+    split = sorted(tuple(r) for r in products.matmul(pairs, mats, mats, key_work=20).collect())
+    assert plain == split and len(plain) > 0
+    left = mats.where("operand_id = 1").select(F.col("j").alias("k"), "i")
+    right = mats.where("operand_id = 2").select(F.col("i").alias("k"), "j")
+    left, right, keys = products.split_hot_keys(left, right, ["k"], key_work=20)
+    buckets = left.join(right, keys).where("k = 0").groupBy("_salt").count().collect()
+    assert len(buckets) > 3 and sum(b["count"] for b in buckets) == left_rows * right_rows
