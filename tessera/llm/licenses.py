@@ -13,6 +13,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import persist_cut
+
 MIN_SIMILARITY = 0.7
 # Usual notices by licence.
 TEMPLATES = (
@@ -78,14 +80,19 @@ def own_licenses(files: DataFrame, templates=TEMPLATES, least: float = MIN_SIMIL
     idf, rows = _vectors(templates)
     weights = spark.createDataFrame(rows, "license string, template int, term string, weight double")
     known = spark.createDataFrame(sorted(idf.items()), "term string, idf double")  # both bounded by the templates
-    telling = r"(?i)\b(" + "|".join(re.escape(t) for t in sorted(_telling_terms(rows, least))) + r")\b"
+    terms = sorted(_telling_terms(rows, least))
+    telling = r"(?i)\b(" + "|".join(map(re.escape, terms)) + r")\b"
+    # Most texts have none of these terms, nor the longest part of one, and need no search by line.
+    parts = sorted({max(re.split("[.-]", term), key=len) for term in terms})
+    files = files.where(F.arrays_overlap(F.split(F.lower("text"), "[^a-z0-9]+"), F.lit(parts)))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(telling))
     whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     notices = files.select("path", F.explode(F.array_distinct(F.concat(lines, whole))).alias("notice")).select(
         "path", F.xxhash64("notice").alias("notice"), F.lower("notice").alias("text")
     )
+    notices = persist_cut(notices.distinct(), "notices")  # read several times below; the texts only once
     terms = (
-        notices.distinct()
+        notices
         .select("path", "notice", F.explode(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0))).alias("term"))
         .where(~F.col("term").isin(*COMMON_WORDS))
         .groupBy("path", "notice", "term")
