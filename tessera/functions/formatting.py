@@ -35,6 +35,24 @@ def _shortest_scientific(magnitude: Column) -> Column:
     return F.coalesce(*candidates)
 
 
+def _has_shorter_text(magnitude: Column) -> Column:
+    """Whether fewer digits than the JVM writes read back to the same value.
+
+    Only values written with 16 digits or more can have that, and values
+    below the normal range, which have fewer than 15 significant digits.
+    """
+    text = magnitude.cast("string")
+    mantissa = F.substring_index(text, "E", 1)
+    power = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).try_cast("int")).otherwise(0)
+    digits = F.translate(mantissa, ".", "").try_cast("bigint")
+    cut = F.call_function("div", digits, F.lit(10).cast("bigint"))
+    exponent = F.concat(F.lit("E"), (power - F.length(F.substring_index(mantissa, ".", -1)) + 1).cast("string"))
+    near = (F.concat(cut.cast("string"), exponent).cast("double") == magnitude) | (
+        F.concat((cut + 1).cast("string"), exponent).cast("double") == magnitude
+    )
+    return (magnitude < 2.3e-308) | ((F.length(text) > 16) & near)
+
+
 def _layout(value: Column, sci: Column) -> Column:
     """Lay out the shortest scientific form ``sci`` of ``|value|`` like the JVM."""
     magnitude = F.abs(value)
@@ -78,15 +96,18 @@ def _layout(value: Column, sci: Column) -> Column:
 def with_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add column ``out``: the shortest round-trip text of double column ``value``.
 
-    Two projections keep each generated method small: the first finds the
-    digits, the second lays them out.
+    Spark's own text is already the shortest for nearly all values; only the
+    others are searched for their digits and laid out anew, in two projections
+    that keep each generated method small.
     """
     sci_col = f"__{out}_sci"
-    finite = F.when(~F.isnan(value) & (F.abs(value) != float("inf")) & (F.col(value) != 0.0),
+    longer = ~F.isnan(value) & (F.abs(value) != float("inf")) & (F.col(value) != 0.0)
+    finite = F.when(longer & _has_shorter_text(F.abs(F.col(value))),
                     _shortest_scientific(F.abs(F.col(value))))
     return (
         df.withColumn(sci_col, finite)
-        .withColumn(out, _layout(F.col(value), F.col(sci_col)))
+        .withColumn(out, F.when(F.col(sci_col).isNull(), F.col(value).cast("string")).otherwise(
+            _layout(F.col(value), F.col(sci_col))))
         .drop(sci_col)
     )
 

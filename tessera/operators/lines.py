@@ -21,7 +21,7 @@ LINE_KEY = ["operand_id", "file_name", "byte_offset"]
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (operand_id, file_name, byte_offset); repeated deliveries once."""
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.distinct()  # rows with equal keys are copies, and a plain distinct needs no sort
 
 
 def number_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -33,8 +33,9 @@ def number_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     an extra ``line_no`` column.
 
     Plan: one shuffle on (operand, file, block) with a sort inside each
-    bounded block; a small aggregate of block sizes; an operand-wide running
-    sum over that small table; and a join of block offsets back to the lines.
+    bounded block; a count of distinct offsets per block, which needs no text
+    and no sort; an operand-wide running sum over that small table; and a join
+    of block offsets back to the lines.
     """
     blocked = lines.withColumn("_block", F.shiftright(F.col("byte_offset"), block_bits))
     in_block = Window.partitionBy("operand_id", "file_name", "_block").orderBy("byte_offset")
@@ -46,7 +47,7 @@ def number_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("byte_offset")))
         .drop("_prev")
     )
-    sizes = ranked.groupBy("operand_id", "file_name", "_block").agg(F.max("_rank").alias("_n"))
+    sizes = blocked.groupBy("operand_id", "file_name", "_block").agg(F.count_distinct("byte_offset").alias("_n"))
     operand_order = Window.partitionBy("operand_id").orderBy("file_name", "_block")
     starts = sizes.select(
         "operand_id",

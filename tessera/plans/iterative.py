@@ -45,7 +45,7 @@ def power_iteration(spark: SparkSession, folder: str, steps: int = POWER_STEPS)
     t = Tables(spark, folder)
     square = _square_matrices(t)
     a = (
-        ent.sum_matrix(t.matrix_entries)
+        ent.sum_matrix(t.matrix_entries.join(bounded_broadcast(square), "operand_id", "left_semi"))
         .join(bounded_broadcast(square), "operand_id", "inner")
         .where(
             (F.col("i") >= 0) & (F.col("i") < F.col("n")) & (F.col("j") >= 0)

@@ -97,27 +97,26 @@ def _floored(value: Column) -> Column:
     return F.when(F.abs(value) < 2.0**52, F.floor(value).cast("double")).otherwise(value)
 
 
-def embedding_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """E[k, p] = floor(element p of part k's embedding * 1024), zeros kept.
+def order_embedding_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order projected on the part embeddings: A times the embedding matrix.
 
-    A repeated vec_id gives one row per stored embedding, each taking part.
+    E[k, p] = floor(element p of part k's embedding * 1024), zeros kept; a
+    repeated vec_id takes part once for each row. Whole embeddings are joined
+    and taken apart afterwards, so the join moves one row for each of them.
     """
     emb = read_table(spark, folder, "embeddings")
-    cells = emb.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).select(
-        F.col("vec_id").cast("bigint").alias("k"), F.posexplode("embedding").alias("p", "e")
+    scaled = F.transform("embedding", lambda e: _floored(e.cast("double") * EMBEDDING_SCALE))
+    parts = emb.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).select(
+        F.col("vec_id").cast("bigint").alias("k"), scaled.alias("e")
     )
-    return cells.where(F.col("e").isNotNull()).select(
-        "k",
-        F.col("p").cast("bigint").alias("j"),
-        _floored(F.col("e").cast("double") * EMBEDDING_SCALE).alias("w"),
+    orders = _sparse_order_part(spark, folder).select("i", F.col("j").alias("k"), "v")
+    orders, parts, keys = split_hot_keys(orders, parts, ["k"])
+    cells = orders.join(parts, keys).select("i", "v", F.posexplode("e").alias("j", "w"))
+    return cells.where("w is not null").groupBy("i", F.col("j").cast("bigint").alias("j")).agg(
+        F.sum(F.col("v") * F.col("w")).alias("v")
     )
 
 
-def order_embedding_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order projected on the part embeddings: A times the embedding matrix."""
-    return _times_matrix(_sparse_order_part(spark, folder), embedding_matrix(spark, folder))
-
-
 def _status_tensor(li: DataFrame, status: str) -> DataFrame:
     return (
         li.where((F.col("l_linestatus") == status) & F.col("l_partkey").isNotNull()

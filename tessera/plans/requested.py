@@ -135,7 +135,9 @@ def matmul_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Partial products and heaviest inner index of every requested table matrix product."""
     t = Tables(spark, folder)
     pairs = requested_pairs(t, "matmul", "matrix", "matrix")
-    stored = ent.drop_zeros(ent.valid_matrix_rows(t.matrix_entries))
+    asked = pairs.select(F.explode(F.array("left_id", "right_id")).alias("operand_id")).distinct()
+    entries = t.matrix_entries.join(bounded_broadcast(asked), "operand_id", "left_semi")
+    stored = ent.drop_zeros(ent.valid_matrix_rows(entries))
     return products.join_fanout(pairs, stored, stored)
 
 

@@ -57,7 +57,7 @@ def version_changes(spark: SparkSession, folder: str) -> DataFrame:
     two = ranked.where((F.col("_versions") >= 2) & (F.col("_rank") <= 2)).select(
         "operand_id", "path", "_rank"
     )
-    cells = text.read_matrix(t.file_lines, t.operands).join(
+    cells = text.read_matrix(t.file_lines, _only(t.operands, two)).join(
         bounded_broadcast(two), "operand_id", "inner"
     )
     new = cells.where(F.col("_rank") == 1).select("path", "i", "j", F.col("v").alias("new_v"))
@@ -73,10 +73,16 @@ def version_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _only(catalog: DataFrame, ids: DataFrame) -> DataFrame:
+    """The catalog rows listed in ``ids``, so that no other operand's text is parsed."""
+    return catalog.join(ids.select("operand_id"), "operand_id", "left_semi")
+
+
 def _text_matrix_entries(t: Tables, ids: DataFrame) -> DataFrame:
     """Entries of the grid and triplet operands listed in ``ids`` (operand_id, path)."""
-    grid = text.read_matrix(t.file_lines, t.operands)
-    trip = text.read_triplets(t.file_lines, t.operands)
+    wanted = _only(t.operands, ids)
+    grid = text.read_matrix(t.file_lines, wanted)
+    trip = text.read_triplets(t.file_lines, wanted)
     return grid.unionByName(trip).join(bounded_broadcast(ids), "operand_id", "inner").select(
         "path", "operand_id", "i", "j", "v"
     )

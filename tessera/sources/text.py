@@ -36,7 +36,7 @@ def _at(arr, index: int):
 def lines_of(lines: DataFrame, catalog: DataFrame, layouts: tuple[str, ...]) -> DataFrame:
     """Lines of catalog operands with one of ``layouts``, tagged with layout and order."""
     wanted = catalog.where(F.col("layout").isin(*layouts)).select(*_CATALOG_COLS)
-    return lines.join(bounded_broadcast(wanted), "operand_id", "inner")
+    return lines.select(*LINE_KEY, "line").join(bounded_broadcast(wanted), "operand_id", "inner")
 
 
 def numbered_lines_of(lines: DataFrame, catalog: DataFrame, layouts: tuple[str, ...]) -> DataFrame:
@@ -105,21 +105,21 @@ def bad_tokens(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def text_profile(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One pass over grid, column and row text: per operand, its distinct
+    """The :func:`line_profile` of every grid, column and row operand with lines."""
+    return line_profile(lines_of(lines, catalog, ("grid", "column", "row")), "operand_id")
+
+
+def line_profile(lines: DataFrame, *keys: str) -> DataFrame:
+    """One pass over text lines: for each value of ``keys``, the distinct
     lines, most tokens on one line, unparseable tokens and zero tokens.
 
-    Returns (operand_id, lines, widest, bad, zeros); operands without lines
-    are absent.
+    Returns (keys, lines, widest, bad, zeros).
     """
     # The token array is built once and then both measured and exploded;
     # splitting inside the generator's row would repeat the split per token.
-    split_lines = distinct_lines(lines_of(lines, catalog, ("grid", "column", "row"))).select(
-        "operand_id", tokens(F.col("line")).alias("_toks")
-    )
-    toks = split_lines.select(
-        "operand_id", F.size("_toks").alias("_n"), F.posexplode_outer("_toks").alias("_pos", "_tok")
-    )
-    return toks.groupBy("operand_id").agg(
+    split_lines = distinct_lines(lines).select(*keys, tokens(F.col("line")).alias("_toks"))
+    toks = split_lines.select(*keys, F.size("_toks").alias("_n"), F.posexplode_outer("_toks").alias("_pos", "_tok"))
+    return toks.groupBy(*keys).agg(
         F.count_if(F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("lines"),
         F.max("_n").alias("widest"),
         F.count_if(F.col("_tok").isNotNull() & ~is_numeric(F.col("_tok"))).alias("bad"),

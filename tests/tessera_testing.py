@@ -10,7 +10,7 @@ from pathlib import Path
 
 TABLES = (
     "operands", "file_lines", "matrix_entries", "vector_entries", "tensor_entries",
-    "multiply_requests", "lineitem", "part", "embeddings",
+    "multiply_requests", "lineitem", "orders", "part", "embeddings",
 )
 
 
