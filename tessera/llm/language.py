@@ -30,23 +30,31 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def _plain(text: str | None) -> str:
-    """Lower-case letters with single spaces between words."""
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """Lower-case letters with single spaces between words; empty if there is no letter."""
+    plain = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return plain if any(map(str.isalpha, plain)) else ""  # numerals such as a half are no letters
 
 
 def learn(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> dict[str, bytes]:
     """Dictionaries by language from the columns ``text`` and ``lang``.
 
-    Up to ``texts`` rows for each language are used, chosen by a hash of the
-    text. Rows without text or language are left out. Languages come in order
-    of their number of rows, then by name, which decides ties.
+    Up to ``texts`` different texts for each language are used, those with the
+    least hashes. Rows without text or language are left out. Languages come in
+    order of their number of rows, then by name, which decides ties.
     """
-    usable = labelled.where("lang is not null and text is not null")
-    totals = [r.lang for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    usable = labelled.where("lang is not null and text is not null").withColumn("chance", F.xxhash64("text"))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("chance").alias("different"))
+    sizes = sizes.orderBy(F.desc("n"), "lang").collect()  # one row for each language
+    totals = [r.lang for r in sizes]
+    # Four times as many hashes as needed lie below this bound, so only they are ranked, however many texts there are.
+    bounds = {r.lang: min(2**63 - 1, 2**66 * texts // r.different - 2**63) for r in sizes}
+    bound = F.try_element_at(F.create_map(*(F.lit(x) for pair in (bounds or {"": 0}).items() for x in pair)), F.col("lang"))
     middle = F.expr(f"substring(text, greatest(1, length(text) div 2 - {BYTES_PER_TEXT // 2}), {BYTES_PER_TEXT})")
     first = Window.partitionBy("lang").orderBy("chance", "piece")
     rows = (
-        usable.select("lang", F.xxhash64("text").alias("chance"), middle.alias("piece"))
+        usable.where(F.col("chance") <= bound)
+        .select("lang", "chance", middle.alias("piece"))
+        .distinct()
         .withColumn("rank", F.row_number().over(first))
         .where(F.col("rank") <= texts)
         .orderBy("lang", "rank")

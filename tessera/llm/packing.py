@@ -141,12 +141,11 @@ def plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> tuple[list[
                 rows.append((k, next_rank[k], next_rank[k] + n * uses - 1, n, sequences))
                 next_rank[k] += n * uses
             sequences += uses
-    exact = np.repeat(lengths, [counts[n] for n in lengths]) if end <= 1_000_000 else None
-    first = dict(zip(lengths, np.cumsum([0, *(counts[n] for n in lengths)]).tolist()))
+    first = np.cumsum([0, *(counts[n] for n in lengths)])
     room: list[list[int]] = [[] for _ in range(capacity + 1)]
     for k in reversed(classes):
         for rank in range(stop[k] - 1, next_rank[k] - 1, -1):
-            length = int(exact[rank]) if exact is not None else max(n for n in lengths if first[n] <= rank)
+            length = lengths[np.searchsorted(first, rank, side="right") - 1]
             space = next((s for s in range(length, capacity + 1) if room[s]), None)
             if space is None:
                 sequence, space = sequences, capacity

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 * 2**20
 _BLOCK = 2**20
+# Bytes decoded at a time: what follows a record's end is handed back as a copy.
+_STEP = 2**14
 _EMPTY_MEMBER = zlib.compressobj(6, zlib.DEFLATED, 31).flush()
 
 RECORD = "record_id string, record_type string, refers_to string, uri string, payload binary, payload_bytes long, payload_digest string"
@@ -80,22 +82,38 @@ class _Bytes:
     """Reads a file forward from any place, a block at a time."""
 
     def __init__(self, file, start: int):
-        self.file, self.at, self.data = file, start, b""
+        self.file, self.start, self.data, self.read = file, start, b"", 0
         file.seek(start)
 
+    @property
+    def at(self) -> int:
+        return self.start + self.read
+
+    @property
+    def left(self) -> int:
+        return len(self.data) - self.read
+
     def more(self) -> bool:
         block = self.file.read(_BLOCK)
-        self.data += block
+        self.start, self.data, self.read = self.at, self.data[self.read :] + block, 0
         return bool(block)
 
+    def find(self, what: bytes) -> int:
+        """Bytes from here to the next ``what`` among those at hand, or -1."""
+        found = self.data.find(what, self.read)
+        return found - self.read if found >= 0 else -1
+
+    def peek(self, count: int) -> bytes:
+        return self.data[self.read : self.read + count]
+
     def skip(self, count: int) -> None:
-        self.data, self.at = self.data[count:], self.at + count
+        self.read += count
 
 
 def _is_record(data: bytes) -> bool:
     """Whether a gzip member with a WARC header starts here."""
     try:
-        return zlib.decompressobj(31).decompress(data[:4096], 5) == b"WARC/"
+        return zlib.decompressobj(31).decompress(data, 5) == b"WARC/"
     except zlib.error:
         return False
 
@@ -104,26 +122,27 @@ def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
     """The decompressed records whose first byte lies in [start, end)."""
     source = _Bytes(file, start)
     while source.at < end:
-        found = source.data.find(MAGIC)
+        found = source.find(MAGIC)
         if found < 0:
-            source.skip(max(0, len(source.data) - len(MAGIC) + 1))
+            source.skip(max(0, source.left - len(MAGIC) + 1))
             if not source.more():
                 return
             continue
         source.skip(found)
         if source.at >= end:
             return
-        while len(source.data) < 4096 and source.more():
+        while source.left < 4096 and source.more():
             pass
-        if not _is_record(source.data):
+        if not _is_record(source.peek(4096)):
             source.skip(1)
             continue
         member, record = zlib.decompressobj(31), []
         while not member.eof:
-            record.append(member.decompress(source.data))
-            source.skip(len(source.data) - len(member.unused_data))
-            if not member.eof and not source.more():
+            if not source.left and not source.more():
                 raise EOFError("a record ends before its data does")
+            some = source.peek(_STEP)
+            record.append(member.decompress(some))
+            source.skip(len(some) - len(member.unused_data))
         yield b"".join(record)
 
 
