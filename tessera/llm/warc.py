@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 * 2**20
+# Ranges are read by a task each up to this many tasks, which then share the rest evenly.
+MAX_TASKS = 20_000
 _BLOCK = 2**20
 # Bytes decoded at a time: what follows a record's end is handed back as a copy.
 _STEP = 2**14
@@ -172,7 +174,7 @@ def parse(record: bytes) -> dict:
 def read(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """All records of the compressed WARC files under ``path``.
 
-    Files are split into ranges of ``range_bytes``, each read by one task. A
+    Files are split into ranges of ``range_bytes``, spread evenly over the tasks. A
     revisit has no payload; its size and digest are those of the payload it stands for.
     Tasks open the files through Arrow, which knows local and shared folders, HDFS, S3 and GCS.
     """
@@ -194,7 +196,9 @@ def read(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> Data
 
     fields = {"payload": pa.binary(), "payload_bytes": pa.int64()}
     schema = pa.schema([(n, fields.get(n, pa.string())) for n in (f.split()[0] for f in RECORD.split(", "))])
-    return ranges.repartition("path", "start").mapInArrow(batches, RECORD)
+    # With the number given, Spark does not join the short rows of many ranges into one task.
+    tasks = max(1, min(MAX_TASKS, ranges.count()))
+    return ranges.repartition(tasks).mapInArrow(batches, RECORD)
 
 
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
