@@ -5,6 +5,9 @@ so "Ann walks 3 km" and "Ben walks 7 miles" read the same. Windows of template
 words are joined by hash. A benchmark item is contained in a document when most
 of its windows occur there side by side, and when the placeholders were filled
 consistently: what the item says twice, the document says twice too.
+
+Capitals tell names only where other words have none. Passages written in
+capitals, like headlines, are therefore compared word by word without case.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ UNITS = (
 )
 # Numbers, names (runs of capitalised words) and other words.
 _TOKEN = r"\d+(?:[.,]\d+)*|\p{Lu}\p{L}*(?: \p{Lu}\p{L}*)*|\p{L}+"
+# The same for passages in capitals, which do not show what is a name.
+_WORD = r"\d+(?:[.,]\d+)*|\p{L}+"
 # Telling words of an item that a document must have for a closer look ...
 ANCHORS_MET = 2
 # ... which is tested for up to this many items; beyond, every document gets the closer look.
@@ -48,26 +53,49 @@ def _template(token: Column) -> Column:
     )
 
 
+def _in_capitals(words: Column, k: Column) -> Column:
+    """Whether most words around the window at ``k`` start with a capital."""
+    around = F.slice(words, F.greatest(k - WINDOW_WORDS, F.lit(0)) + 1, F.lit(3 * WINDOW_WORDS))
+    capitals = F.size(F.filter(around, lambda w: w.rlike(r"^\p{Lu}")))
+    return capitals > F.size(F.filter(around, lambda w: w.rlike(r"^\p{Ll}")))
+
+
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """(key, place, template, hash, said) for every window with enough literal words."""
+    """(key, caseless, capitals, place, hash, said) for every window with enough literal words.
+
+    Each text has two sets of windows: with placeholders for names, and
+    caseless ones of single words, which tell whether they lie in capitals.
+    """
+
+    def windows(said: Column, template: Column, cased: Column | None = None) -> Column:
+        caseless = cased is not None
 
-    def windows(said: Column, template: Column) -> Column:
         def window(_: Column, k: Column) -> Column:
             words = [F.get(template, k + j) for j in range(WINDOW_WORDS)]
             literals = sum((F.when(w.startswith("#"), 0).otherwise(1) for w in words), F.lit(0))
             return F.when(
                 literals >= MIN_LITERALS,
                 F.struct(
+                    F.lit(caseless).alias("caseless"),
+                    (_in_capitals(cased, k) if caseless else F.lit(False)).alias("capitals"),
                     k.cast("long").alias("place"),
-                    F.xxhash64(*words).alias("hash"),
+                    F.xxhash64(F.lit(caseless), *words).alias("hash"),
                     F.slice(said, k + 1, WINDOW_WORDS).alias("said"),
                 ),
             )
 
         return F.transform(template, window)
 
-    said = F.regexp_extract_all("text", F.lit(_TOKEN), F.lit(0))
-    full = let(said, lambda s: let(F.transform(s, _template), lambda t: windows(s, t)))
+    def lower_literals(token: Column) -> Column:
+        return F.when(token.rlike(r"^\p{Lu}"), token).otherwise(F.lower(token))
+
+    said = F.transform(F.regexp_extract_all("text", F.lit(_TOKEN), F.lit(0)), lower_literals)
+    words = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
+    named = let(said, lambda s: let(F.transform(s, _template), lambda t: windows(s, t)))
+    caseless = let(
+        words, lambda c: let(F.transform(c, F.lower), lambda s: let(F.transform(s, _template), lambda t: windows(s, t, c)))
+    )
+    full = F.concat(named, caseless)
     # An inner explode would also test the array beforehand, and so compute it twice.
     return rows.select(key, F.explode_outer(full).alias("w")).where(f"size(w.said) = {WINDOW_WORDS}").select(key, "w.*")
 
@@ -82,9 +110,9 @@ def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]]:
     in every document that contains the item. The second list has words of the
     items that are too short for this, of which one must be met.
     """
-    windows: dict[int, dict[int, list[str]]] = {}
+    windows: dict[tuple[int, bool], dict[int, list[str]]] = {}
     for row in items.collect():
-        windows.setdefault(row.item_id, {})[row.place] = row.said
+        windows.setdefault((row.item_id, row.caseless), {})[row.place] = row.said
     groups, singles = [], set()
     for said in windows.values():
         missable = len(said) - math.ceil(MIN_CONTAINED * len(said))
@@ -112,7 +140,7 @@ def _may_contain(text: Column, items: DataFrame) -> Column:
     groups, singles = _anchors(items)
     every = F.lit(sorted({w for group in groups for w in group})).cast("array<string>")
     of_items = F.lit(groups).cast("array<array<string>>")
-    words = F.split(text, r"[^\p{L}]+")
+    words = F.split(F.lower(text), r"[^\p{L}]+")
 
     def met(words: Column) -> Column:
         return let(
@@ -130,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns
     distinct rows (doc_id, item_id, contained, verbatim): the share of the
     item's template windows found side by side in the document, and whether
-    they have the item's own values too. Null, empty and very short texts have
+    they have the item's own values too (in any case, if either is in capitals). Null, empty and very short texts have
     no window and never match, nor do rows without an id.
     """
     items = persist_cut(
@@ -138,8 +166,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "benchmark",
     )
     rows = docs.select("doc_id", "text").where("doc_id is not null")
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"), F.max("place").alias("last"))
-    if sizes.limit(_MAX_ANCHORED_ITEMS + 1).count() <= _MAX_ANCHORED_ITEMS:
+    sizes = items.groupBy("item_id", "caseless").agg(F.count("*").alias("windows"), F.max("place").alias("last"))
+    if sizes.select("item_id").distinct().limit(_MAX_ANCHORED_ITEMS + 1).count() <= _MAX_ANCHORED_ITEMS:
         rows = rows.where(_may_contain(F.col("text"), items))
 
     # A name at either end of an item may run on into the text around it, so the ends are not compared.
@@ -148,12 +176,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         last = (F.col("place") == F.col("last")) & (k == WINDOW_WORDS - 1)
         return F.when(~(first | last), word)
 
-    asked = items.join(sizes, "item_id").select(
-        "item_id", "windows", "hash", F.col("place").alias("item_place"), F.transform("said", inner).alias("item_said")
+    asked = items.join(sizes, ["item_id", "caseless"]).select(
+        "item_id",
+        "windows",
+        "hash",
+        F.col("capitals").alias("item_capitals"),
+        F.col("place").alias("item_place"),
+        F.transform("said", inner).alias("item_said"),
     )
-    met = _windows(rows, "doc_id").join(bounded_broadcast(asked), "hash")
+    met = _windows(rows, "doc_id").join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
     # Windows that match side by side have the same distance between their places in both texts.
-    runs = met.groupBy("doc_id", "item_id", "windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    runs = met.groupBy("doc_id", "item_id", "caseless", "windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.countDistinct("item_place").alias("found"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_said", "said")))).alias("filled"),
     )

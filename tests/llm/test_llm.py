@@ -109,6 +109,17 @@ def test_leaks_are_found_with_other_values_only_if_consistent(spark, odd):
     assert decontamination.drop_leaks(odd, benchmark).count() == len(ODD)
 
 
+def test_leaks_are_found_in_capitals(spark):
+    item = "if Sue walks 4 feet to the old school and then Sue runs 6 feet back home again"
+    as_docs = lambda *texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    as_items = lambda text: spark.createDataFrame([(7, text)], "item_id long, text string")
+    docs = as_docs(item.upper(), "see below. " + item.title() + " or not", item.upper().replace("SCHOOL AND", "MILL OR"), item)
+    got = {r.doc_id: r.verbatim for r in decontamination.find_leaks(docs, as_items(item)).collect()}
+    assert got == {0: True, 1: True, 3: True}
+    got = decontamination.find_leaks(as_docs(item), as_items(item.upper())).collect()
+    assert [(r.doc_id, r.verbatim) for r in got] == [(0, True)]
+
+
 def test_language_by_compression(spark, odd):
     words = {"xx": ["lomu", "tari", "beku", "sano"], "yy": ["grints", "fhaw", "dulch", "prom"]}
     rng = np.random.default_rng(0)
