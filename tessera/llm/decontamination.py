@@ -100,7 +100,12 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, F.explode_outer(full).alias("w")).where(f"size(w.said) = {WINDOW_WORDS}").select(key, "w.*")
 
 
-def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]]:
+def _is_literal(word: str) -> bool:
+    """Whether a window's word stands for itself, in any script, and looks the same within a lower-case text."""
+    return word.isalpha() and not word[0].isupper() and word not in UNITS
+
+
+def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]] | None:
     """Words that a document must have to contain an item.
 
     A document may miss a fifth of an item's windows. Each absent word spoils
@@ -108,7 +113,8 @@ def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]]:
     be absent. ``ANCHORS_MET`` more than that are taken from each item, the
     longest words first, as these are the rarest: so many of them at least are
     in every document that contains the item. The second list has words of the
-    items that are too short for this, of which one must be met.
+    items that are too short for this, of which one must be met. None if an
+    item has no such words, so that any document may contain it.
     """
     windows: dict[tuple[int, bool], dict[int, list[str]]] = {}
     for row in items.collect():
@@ -118,7 +124,7 @@ def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]]:
         missable = len(said) - math.ceil(MIN_CONTAINED * len(said))
         words, around = {}, Counter(at + k for at in said for k in range(WINDOW_WORDS))
         for at, some in said.items():
-            words.update({at + k: w for k, w in enumerate(some) if w[0].islower() and w not in UNITS})
+            words.update({at + k: w for k, w in enumerate(some) if _is_literal(w)})
         chosen: dict[str, int] = {}
         for place in sorted(words, key=lambda p: (-len(words[p]), p)):
             apart = all(abs(place - other) >= WINDOW_WORDS for other in chosen.values())
@@ -130,14 +136,20 @@ def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]]:
         elif len(chosen) > missable // WINDOW_WORDS:
             singles.update(list(chosen)[: missable // WINDOW_WORDS + 1])
         else:
-            longest = [max((w for w in some if w in words.values()), key=len) for some in said.values()]
-            singles.update(sorted(longest, key=len, reverse=True)[: missable + 1])
+            longest = [max(filter(_is_literal, some), key=len, default="") for some in said.values()]
+            least = sorted(longest, key=len, reverse=True)[: missable + 1]
+            if "" in least:
+                return None
+            singles.update(least)
     return groups, sorted(singles)
 
 
 def _may_contain(text: Column, items: DataFrame) -> Column:
     """False only for texts that lack too many words to contain any item."""
-    groups, singles = _anchors(items)
+    anchors = _anchors(items)
+    if anchors is None:
+        return F.lit(True)
+    groups, singles = anchors
     every = F.lit(sorted({w for group in groups for w in group})).cast("array<string>")
     of_items = F.lit(groups).cast("array<array<string>>")
     words = F.split(F.lower(text), r"[^\p{L}]+")

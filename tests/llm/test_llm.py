@@ -120,6 +120,14 @@ def test_leaks_are_found_in_capitals(spark):
     assert [(r.doc_id, r.verbatim) for r in got] == [(0, True)]
 
 
+def test_leaks_are_found_in_scripts_without_case(spark):
+    items = [(1, "如果 小明 走路 去 学校 然后 回家 吃饭 睡觉"), (2, "İİ İa İb İc İd İe")]  # made up; the second has no anchor
+    docs = spark.createDataFrame([(k, f"x {text} y") for k, text in items] + [(3, "别的 话")], "doc_id long, text string")
+    for some in (items[:1], items):
+        got = decontamination.find_leaks(docs, spark.createDataFrame(some, "item_id long, text string")).collect()
+        assert sorted((r.doc_id, r.item_id) for r in got) == [(k, k) for k, _ in some]
+
+
 def test_language_by_compression(spark, odd):
     words = {"xx": ["lomu", "tari", "beku", "sano"], "yy": ["grints", "fhaw", "dulch", "prom"]}
     rng = np.random.default_rng(0)
