@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import let
@@ -23,6 +23,8 @@ from tessera.session import bounded_broadcast, persist_cut
 
 WINDOW_WORDS = 5
 MIN_CONTAINED = 0.8
+# Words that a copy may have more or fewer than the item before its parts no longer count as side by side.
+MAX_SHIFT = 3
 # Words of a window that must not be placeholders; names and numbers alone say nothing.
 MIN_LITERALS = 2
 UNITS = (
@@ -164,12 +166,23 @@ def _may_contain(text: Column, items: DataFrame) -> Column:
     return let(words, lambda w: met(w) | F.arrays_overlap(w, F.lit(singles).cast("array<string>")))
 
 
+def _join_runs(runs: Column) -> Column:
+    """The windows of all runs; of those at the same place of the item, the one of the first run."""
+
+    def more(found: Column, run: Column) -> Column:
+        places = F.transform(found, lambda w: w["item_place"])
+        return let(places, lambda p: F.concat(found, F.filter(run["found"], lambda w: ~F.array_contains(p, w["item_place"]))))
+
+    return F.aggregate(F.slice(runs, 2, 2 * MAX_SHIFT), runs[0]["found"], more)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents contain which benchmark items.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns
     distinct rows (doc_id, item_id, contained, verbatim): the share of the
-    item's template windows found side by side in the document, and whether
+    item's template windows found side by side in the document, give or take
+    ``MAX_SHIFT`` words put in or left out between them, and whether
     they have the item's own values too (in any case, if either is in capitals). Null, empty and very short texts have
     no window and never match, nor do rows without an id.
     """
@@ -198,14 +211,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     met = _windows(rows, "doc_id").join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
     # Windows that match side by side have the same distance between their places in both texts.
-    runs = met.groupBy("doc_id", "item_id", "caseless", "windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.countDistinct("item_place").alias("found"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_said", "said")))).alias("filled"),
+    pair = ["doc_id", "item_id", "caseless", "windows"]
+    runs = (
+        met.repartition(*pair)
+        .groupBy(*pair, (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(F.collect_set(F.struct("item_place", "item_said", "said")).alias("found"))
+        .withColumn("most", F.sum(F.size("found")).over(Window.partitionBy(*pair)))
+        .where(F.col("most") >= MIN_CONTAINED * F.col("windows"))
+    )
+    # A word put in or left out moves the rest of a copy, so each run is also joined with those shifted a little.
+    near = F.explode(F.sequence(F.col("shift") - MAX_SHIFT, F.col("shift") + MAX_SHIFT))
+    joined = (
+        runs.select(*pair, "shift", "found", near.alias("centre"))
+        .groupBy(*pair, "centre")
+        .agg(F.sort_array(F.collect_list(F.struct(F.abs(F.col("shift") - F.col("centre")).alias("off"), "shift", "found"))).alias("runs"))
+        .where("runs[0].off = 0")
+        .select(*pair, F.explode(F.array(F.col("runs")[0]["found"], _join_runs(F.col("runs")))).alias("found"))
+        .where(F.size("found") >= MIN_CONTAINED * F.col("windows"))
     )
-    runs = runs.withColumn("filled", F.filter("filled", lambda pair: pair["item_said"].isNotNull()))
+    filled = F.array_distinct(F.transform("found", lambda w: F.arrays_zip(w["item_said"].alias("item_said"), w["said"].alias("said"))))
+    copies = joined.select(*pair, F.size("found").alias("found"), F.array_distinct(F.flatten(filled)).alias("filled"))
+    copies = copies.withColumn("filled", F.filter("filled", lambda pair: pair["item_said"].isNotNull()))
     values = F.array_distinct(F.transform("filled", lambda pair: pair["item_said"]))
     return (
-        runs.where((F.col("found") >= MIN_CONTAINED * F.col("windows")) & (F.size("filled") == F.size(values)))
+        copies.where(F.size("filled") == F.size(values))
         .groupBy("doc_id", "item_id")
         .agg(
             F.max(F.col("found") / F.col("windows")).alias("contained"),

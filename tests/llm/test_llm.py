@@ -120,6 +120,15 @@ def test_leaks_are_found_in_capitals(spark):
     assert [(r.doc_id, r.verbatim) for r in got] == [(0, True)]
 
 
+def test_leaks_are_found_with_a_word_more_or_less(spark):
+    words = [chr(97 + k // 20) * 2 + chr(97 + k % 20) * 3 for k in range(40)]
+    copies = [words[:20] + ["extra"] + words[20:], words[:20] + words[21:], words[:20] + ["far"] * 30 + words[20:]]
+    docs = spark.createDataFrame([(k, " ".join(some)) for k, some in enumerate(copies)], "doc_id long, text string")
+    item = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    got = {r.doc_id: round(r.contained, 2) for r in decontamination.find_leaks(docs, item).collect()}
+    assert got == {0: 0.89, 1: 0.86}
+
+
 def test_leaks_are_found_in_scripts_without_case(spark):
     items = [(1, "如果 小明 走路 去 学校 然后 回家 吃饭 睡觉"), (2, "İİ İa İb İc İd İe")]  # made up; the second has no anchor
     docs = spark.createDataFrame([(k, f"x {text} y") for k, text in items] + [(3, "别的 话")], "doc_id long, text string")
