@@ -7,18 +7,20 @@ documents that the stages before it kept and ``folder`` holds the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, packing, quality, simhash, toxicity
 from tessera.llm.queries import toxicity_model
-from tessera.session import persist_cut
+from tessera.session import ROW, number_rows, persist_cut
 from tessera.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = toxicity_model(docs, read_table(spark, folder, "labels"))
-    toxic = toxicity.score(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, docs.doc_id.eqNullSafe(toxic.doc_id), "left_anti")
+    rows = number_rows(docs)
+    toxic = toxicity.score(rows, model, id_col=ROW).where("score >= 0.5").select(F.col("doc_id").alias(ROW))
+    return rows.join(toxic, ROW, "left_anti").select(docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import let
-from tessera.session import bounded_broadcast, persist_cut
+from tessera.session import ROW, bounded_broadcast, number_rows, persist_cut
 
 WINDOW_WORDS = 5
 MIN_CONTAINED = 0.8
@@ -184,13 +184,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item's template windows found side by side in the document, give or take
     ``MAX_SHIFT`` words put in or left out between them, and whether
     they have the item's own values too (in any case, if either is in capitals). Null, empty and very short texts have
-    no window and never match, nor do rows without an id.
+    no window and never match. Documents without an id are reported under a null one.
     """
     items = persist_cut(
         _windows(benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates(["item_id"]), "item_id"),
         "benchmark",
     )
-    rows = docs.select("doc_id", "text").where("doc_id is not null")
+    # Rows are told apart by number, as ids may be missing or repeated.
+    rows = docs.select(F.struct(F.monotonically_increasing_id().alias(ROW), "doc_id").alias("doc"), "text")
     sizes = items.groupBy("item_id", "caseless").agg(F.count("*").alias("windows"), F.max("place").alias("last"))
     if sizes.select("item_id").distinct().limit(_MAX_ANCHORED_ITEMS + 1).count() <= _MAX_ANCHORED_ITEMS:
         rows = rows.where(_may_contain(F.col("text"), items))
@@ -209,9 +210,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("place").alias("item_place"),
         F.transform("said", inner).alias("item_said"),
     )
-    met = _windows(rows, "doc_id").join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
+    met = _windows(rows, "doc").join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
     # Windows that match side by side have the same distance between their places in both texts.
-    pair = ["doc_id", "item_id", "caseless", "windows"]
+    pair = ["doc", "item_id", "caseless", "windows"]
     runs = (
         met.repartition(*pair)
         .groupBy(*pair, (F.col("place") - F.col("item_place")).alias("shift"))
@@ -235,7 +236,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = F.array_distinct(F.transform("filled", lambda pair: pair["item_said"]))
     return (
         copies.where(F.size("filled") == F.size(values))
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc.doc_id", "item_id")
         .agg(
             F.max(F.col("found") / F.col("windows")).alias("contained"),
             F.max(F.forall("filled", lambda pair: pair["item_said"] == pair["said"])).alias("verbatim"),
@@ -245,5 +246,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with the columns of ``docs``."""
-    leaks = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    leaks = find_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(docs.columns)

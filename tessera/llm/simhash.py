@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
-from tessera.session import persist_cut
+from tessera.session import ROW, number_rows, persist_cut
 
 BITS = 64
 # Fingerprints compared directly within one bucket; larger buckets are split by further masks.
@@ -215,14 +215,17 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest doc_id stays.
 
-    Of rows that repeat that doc_id one stays. Rows without a doc_id stay when
-    nothing else in their group has one. The columns are those of ``docs``.
+    Of several rows with that doc_id one stays, and of a group without any
+    doc_id one row. Rows that are no near copies all stay, whatever their ids.
+    The columns are those of ``docs``.
     """
-    groups = near_duplicates(docs, words=words, radius=radius)
-    gone = groups.where("not doc_id <=> component_id").select("doc_id").distinct()
-    kept = docs.join(gone, docs.doc_id.eqNullSafe(gone.doc_id), "left_anti")
-    # Only repeated ids need a closer look, so the texts of all others are not moved.
-    again = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(again, kept.doc_id.eqNullSafe(again.doc_id), "left_anti")
-    several = kept.join(again, kept.doc_id.eqNullSafe(again.doc_id), "left_semi")
-    return once.unionByName(several.dropDuplicates(["doc_id"]))
+    rows = number_rows(docs)
+    groups = persist_cut(
+        near_duplicates(rows, id_col=ROW, words=words, radius=radius).select(F.col("doc_id").alias(ROW), "component_id"),
+        "groups",
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    # Fewer rows go than stay, so the texts are compared with those that go.
+    gone = groups.join(kept, ROW, "left_anti").select(ROW)
+    return rows.join(gone, ROW, "left_anti").select(docs.columns)

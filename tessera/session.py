@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a side table may have to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# The column with the number of a row.
+ROW = "_row"
 
 
 def build_session(app_name: str = "tessera", master: str | None = None) -> SparkSession:
@@ -84,3 +86,8 @@ def persist_cut(df: DataFrame, name: str = "cut") -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def number_rows(df: DataFrame, name: str = "numbered") -> DataFrame:
+    """``df`` with a unique number in the column ``ROW``, written once so that every reader sees the same numbers."""
+    return persist_cut(df.withColumn(ROW, F.monotonically_increasing_id()), name)

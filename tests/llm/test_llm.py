@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+
 from tessera.llm import (
     chat, decontamination, language, licenses, packing, quality, simhash, token_counts, tokens, toxicity, warc,
 )
@@ -137,6 +139,22 @@ def test_leaks_are_found_in_scripts_without_case(spark):
         assert sorted((r.doc_id, r.item_id) for r in got) == [(k, k) for k, _ in some]
 
 
+def test_rows_are_dropped_one_by_one_whatever_their_ids(spark, scratch):
+    text = lambda k: " ".join(f"{chr(97 + k)}{chr(97 + n)}word" for n in range(20))
+    rows = [(None, text(0)), (1, text(0)), (None, text(1)), (None, text(2)), (5, text(3)), (5, text(4)), (5, text(4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = lambda found: sorted(r.text for r in found.collect())
+    kept = simhash.drop_near_duplicates(docs)
+    assert texts(kept) == [text(k) for k in range(5)] and kept.where("doc_id = 1").count() == 1
+    item = spark.createDataFrame([(7, text(1))], "item_id long, text string")
+    assert texts(decontamination.drop_leaks(docs, item)) == sorted(t for _, t in rows if t != text(1))
+    labelled = [(k, f"{text(5)} n{k}" + (" blargo" if k % 2 else "")) for k in range(100, 200)]  # "blargo" is a made-up insult
+    spark.createDataFrame([(k, k % 2) for k, _ in labelled], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    both = spark.createDataFrame(labelled + [(None, text(5) + " blargo"), (None, text(5))], "doc_id long, text string")
+    left = corpus_pipeline.drop_toxic(spark, both, scratch).where("doc_id is null")
+    assert texts(left) == [text(5)]
+
+
 def test_language_by_compression(spark, odd):
     words = {"xx": ["lomu", "tari", "beku", "sano"], "yy": ["grints", "fhaw", "dulch", "prom"]}
     rng = np.random.default_rng(0)
