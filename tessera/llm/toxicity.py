@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.session import persist_cut
 
 SIZES = (3, 4, 5)
-# At most about this many labelled texts are used for fitting; beyond it, a hash of the text decides.
+# At most this many different labelled texts are used for fitting; beyond it, a hash of the text decides.
 MAX_TRAINING_ROWS = 10_000
 # N-grams kept as features: the most telling ones, at most this many.
 MAX_FEATURES = 10_000
@@ -125,16 +125,23 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, steps: i
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Fit the classifier to the columns ``text`` and ``label`` (1 toxic, 0 clean).
 
-    Rows with another label are left out; a null text counts as empty. At most
-    about ``max_rows`` rows are used, chosen by a hash of the text. With one
+    Rows with another label are left out; a null text counts as empty. Equal
+    texts with the same label count once, so that no repeated text outweighs
+    the others. At most ``max_rows`` are used, chosen by a hash. With one
     label only, or none, every text gets that label's score (no rows: clean).
     """
-    usable = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    total = usable.count()
+    usable = labelled.where("label in (0, 1)").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")
+    )
+    usable = usable.withColumn("hash", F.xxhash64("text"))
+    different = persist_cut(usable.select("hash", "label").distinct(), "labelled-hashes")
+    total = different.count()
     if total > max_rows:
-        chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total)
-        usable = usable.where(chance)
-    sample = persist_cut(usable.repartition(F.xxhash64("text")), "labelled")
+        order = F.xxhash64("hash", "label")
+        # About twice the rows wanted, so that few are left to sort.
+        some = different.where(F.pmod(order, F.lit(1_000_000)) <= int(2_000_000 * max_rows / total))
+        usable = usable.join(F.broadcast(some.orderBy(order).limit(max_rows)), ["hash", "label"], "left_semi")
+    sample = persist_cut(usable.dropDuplicates(["hash", "label"]).select("text", "label"), "labelled")
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:

@@ -177,6 +177,17 @@ def test_toxicity_generalises_to_variants_in_long_texts(spark, odd):
     assert all(r.score < 0.5 for r in toxicity.score(odd, model).collect())
 
 
+def test_toxicity_training_counts_equal_texts_once_and_keeps_its_bound(spark, monkeypatch):
+    fitted = []
+    fit = toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda rows, labels, scale: fitted.append(len(rows)) or fit(rows, labels, scale))
+    rows = [(None, 1)] * 500 + [("same", 0)] * 500 + [(f"text {k}", k % 2) for k in range(200)]
+    labelled = spark.createDataFrame(rows, "text string, label int")
+    toxicity.train(labelled)
+    toxicity.train(labelled, max_rows=50)
+    assert fitted == [202, 50]
+
+
 def test_quality_counts_equal_brute_force(spark, odd):
     texts = ["a b c a b c a b c", "a b c d a b c", "x\nx\n \n \nx", "a | b | c #", "one", "a b a b a b a b", "w " * 9, None]
     rows = quality.assess(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
