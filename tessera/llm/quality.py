@@ -21,7 +21,9 @@ MAX_NOISE_SHARE = 0.1
 # ... when it is a menu: at least two separators, with few words to each ...
 MENU_SEPARATOR = "[|»›•·]"
 MAX_WORDS_PER_MENU_ITEM = 4
-# ... or when it has one of the usual notices around a text (without the first letter, which may be a capital).
+# ... or when over a tenth of it are the usual notices around a text (without the first letter, which may be a capital).
+# A long line that only mentions one is text.
+MAX_NOTICE_SHARE = 0.1
 BOILERPLATE = (
     "ll rights reserved",
     "ccept all cookies",
@@ -91,7 +93,9 @@ def line_passes(line: Column) -> Column:
     menu = (separators >= 2) & (words <= MAX_WORDS_PER_MENU_ITEM * (separators + 1))
     # Most lines have nothing to count.
     suspect = line.rlike(r"[#*$%&|<>{}=~^_\\!?»›•·]")
-    notice = reduce(or_, (line.contains(phrase) for phrase in BOILERPLATE))
+    notice = reduce(or_, (line.contains(phrase) for phrase in BOILERPLATE)) & (
+        F.length(line) - _length_without(line, "|".join(BOILERPLATE)) > MAX_NOTICE_SHARE * F.length(line)
+    )
     return ~((suspect & (noisy | menu)) | notice)
 
 

@@ -201,6 +201,13 @@ def test_quality_counts_equal_brute_force(spark, odd):
     assert quality.clean(odd).columns == odd.columns
 
 
+def test_long_line_may_mention_a_notice(spark):
+    story = " ".join(f"word{k}" for k in range(60))
+    texts = [f"{story} and our privacy policy {story.replace('word', 'term')}", f"{story}\nRead our privacy policy"]
+    rows = quality.assess(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.kept, r.clean_text) for r in rows] == [(True, texts[0]), (True, story)]
+
+
 def test_near_duplicates_equal_brute_force(spark, odd):
     rng = np.random.default_rng(5)
     base = rng.integers(-(2**62), 2**62, 30)
