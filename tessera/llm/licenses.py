@@ -13,10 +13,11 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import let
 from tessera.session import persist_cut
 
 MIN_SIMILARITY = 0.7
-# Usual notices by licence.
+# Usual notices by licence: one-liners, standard headers, and the titles or grants that full licence texts begin with.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -27,11 +28,30 @@ TEMPLATES = (
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    *((f"{short}-{version}", text.format(name=name, number=version.removesuffix(".0"), date=date))
+      for short, name, version, date in (
+          ("GPL", "General", "2.0", "June 1991"), ("GPL", "General", "3.0", "29 June 2007"),
+          ("LGPL", "Lesser General", "2.1", "February 1999"), ("LGPL", "Lesser General", "3.0", "29 June 2007"),
+      )
+      for text in (
+          "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.",
+          "GNU {name} Public License Version {number}, {date}",
+      )),
+    ("GPL", "GNU General Public License"),
+    ("LGPL", "GNU Lesser General Public License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("proprietary", "All rights reserved"),
 )
+# Licences that a notice names only if it says no more: those without their version, and the copyright formula.
+VAGUE = ("GPL", "LGPL", "proprietary")
+# Notices wrapped over several lines: blocks of so many lines, from a telling line or up to two lines before it.
+BLOCK_LINES = (2, 3, 4, 6, 9)
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 # Words of any text, which the vectors leave out.
 COMMON_WORDS = frozenset(
@@ -53,6 +73,12 @@ def _vectors(templates) -> tuple[dict[str, float], list[tuple[str, int, str, flo
     return idf, rows
 
 
+def _version(licence: str) -> str | None:
+    """The version that a notice must have for this licence, where the licence is known by several."""
+    name, _, version = licence.rpartition("-")
+    return version.removesuffix(".0") if name in VAGUE else None
+
+
 def _telling_terms(rows, least: float) -> set[str]:
     """Terms of which a notice needs at least one to reach the similarity ``least`` to any template.
 
@@ -74,18 +100,28 @@ def _telling_terms(rows, least: float) -> set[str]:
 def own_licenses(files: DataFrame, templates=TEMPLATES, least: float = MIN_SIMILARITY) -> DataFrame:
     """(path, license, similarity) of files with a notice, the most similar one.
 
-    Notices are lines, or whole licence files. Ties go to the first licence by name.
+    Notices are lines, blocks of adjacent lines, or whole licence files. Those in
+    ``VAGUE`` count if there is no other. Ties go to the first licence by name.
     """
     spark = files.sparkSession
     idf, rows = _vectors(templates)
-    weights = spark.createDataFrame(rows, "license string, template int, term string, weight double")
+    weights = spark.createDataFrame(
+        [(*row, row[2] == _version(row[0]), _version(row[0]) is None) for row in rows],
+        "license string, template int, term string, weight double, version boolean, any_version boolean",
+    )
     known = spark.createDataFrame(sorted(idf.items()), "term string, idf double")  # both bounded by the templates
     terms = sorted(_telling_terms(rows, least))
     telling = r"(?i)\b(" + "|".join(map(re.escape, terms)) + r")\b"
     # Most texts have none of these terms, nor the longest part of one, and need no search by line.
     parts = sorted({max(re.split("[.-]", term), key=len) for term in terms})
     files = files.where(F.arrays_overlap(F.split(F.lower("text"), "[^a-z0-9]+"), F.lit(parts)))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(telling))
+    def notices_at(lines: Column) -> Column:
+        told = F.filter(F.transform(lines, lambda line, k: F.when(line.rlike(telling), k)), lambda k: k.isNotNull())
+        starts = F.array_distinct(F.flatten(F.transform(told, lambda k: F.sequence(F.greatest(k - 2, F.lit(0)), k))))
+        blocks = F.transform(starts, lambda k: F.array(*(F.array_join(F.slice(lines, k + 1, n), "\n") for n in BLOCK_LINES)))
+        return F.concat(F.transform(told, lambda k: F.get(lines, k)), F.flatten(blocks))
+
+    lines = let(F.split("text", "\n"), notices_at)
     whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     notices = files.select("path", F.explode(F.array_distinct(F.concat(lines, whole))).alias("notice")).select(
         "path", F.xxhash64("notice").alias("notice"), F.lower("notice").alias("text")
@@ -104,14 +140,18 @@ def own_licenses(files: DataFrame, templates=TEMPLATES, least: float = MIN_SIMIL
     dots = (
         terms.join(F.broadcast(weights), "term")
         .groupBy("path", "notice", "template", "license")
-        .agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
+        .agg(
+            F.sum(F.col("value") * F.col("weight")).alias("dot"),
+            F.max(F.col("version") | F.col("any_version")).alias("has_version"),
+        )
+        .where("has_version")
     )
     return (
         dots.join(norms, ["path", "notice"])
         .select("path", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"))
         .where(F.col("similarity") >= least)
         .groupBy("path")
-        .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best"))
+        .agg(F.min(F.struct(F.col("license").isin(*VAGUE).alias("vague"), (-F.col("similarity")).alias("s"), "license")).alias("best"))
         .select("path", "best.license", (-F.col("best.s")).alias("similarity"))
     )
 

@@ -60,6 +60,31 @@ def test_licence_is_own_or_from_the_nearest_directory(spark):
     assert got["a/b/z"] == ("Apache-2.0", None) and got["q"] == (None, None)
 
 
+def test_licence_notices_over_several_lines(spark):
+    gpl = (
+        "# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU General Public"
+        " License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version."
+    )
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation"
+        " files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy,"
+        " modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software"
+        " is\nfurnished to do so, subject to the following conditions:"
+    )
+    bsd = (
+        "All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted"
+        " provided that the following conditions\nare met:"
+    )
+    title = "GNU GENERAL PUBLIC LICENSE\n"
+    files = {
+        "GPL-3.0": gpl.format(":", ",", 3), "GPL-2.0": gpl.format(";", ";", 2), "MIT": mit, "MIT/line": mit.replace("\n", " "),
+        "BSD": bsd, "GPL-2.0/COPYING": f"{title}   Version 2, June 1991\n\n Everyone is permitted to copy", "GPL": title,
+    }
+    rows = [(path, f"code\n\n{text}\n\nmore code") for path, text in files.items()]
+    got = {r.path: r.license for r in licenses.own_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: path.split("/")[0] for path in files}
+
+
 def test_word_cache_gives_the_tokenizers_ids():
     from tokenizers import Tokenizer
 
