@@ -55,31 +55,38 @@ def _template(token: Column) -> Column:
     )
 
 
-def _in_capitals(words: Column, k: Column) -> Column:
-    """Whether most words around the window at ``k`` start with a capital."""
-    around = F.slice(words, F.greatest(k - WINDOW_WORDS, F.lit(0)) + 1, F.lit(3 * WINDOW_WORDS))
-    capitals = F.size(F.filter(around, lambda w: w.rlike(r"^\p{Lu}")))
-    return capitals > F.size(F.filter(around, lambda w: w.rlike(r"^\p{Ll}")))
+def _capitals(words: Column, lower: Column) -> Column:
+    """1 for each word with a capital, -1 for each without, 0 for numbers."""
+    return F.transform(words, lambda w, k: F.when(w != F.get(lower, k), 1).when(w < ":", 0).otherwise(-1))
 
 
-def _windows(rows: DataFrame, key: str) -> DataFrame:
+def _in_capitals(capitals: Column, k: Column) -> Column:
+    """Whether most words around the window at ``k`` have a capital."""
+    around = F.slice(capitals, F.greatest(k - WINDOW_WORDS, F.lit(0)) + 1, F.lit(3 * WINDOW_WORDS))
+    return F.aggregate(around, F.lit(0), lambda total, one: total + one) > 0
+
+
+def _windows(rows: DataFrame, key: str, everywhere: bool = True) -> DataFrame:
     """(key, caseless, capitals, place, hash, said) for every window with enough literal words.
 
     Each text has two sets of windows: with placeholders for names, and
     caseless ones of single words, which tell whether they lie in capitals.
+    Unless ``everywhere``, caseless windows are made only of passages in capitals.
     """
 
-    def windows(said: Column, template: Column, cased: Column | None = None) -> Column:
-        caseless = cased is not None
+    def windows(said: Column, template: Column, capitals: Column | None = None) -> Column:
+        caseless = capitals is not None
 
         def window(_: Column, k: Column) -> Column:
             words = [F.get(template, k + j) for j in range(WINDOW_WORDS)]
             literals = sum((F.when(w.startswith("#"), 0).otherwise(1) for w in words), F.lit(0))
+            in_capitals = _in_capitals(capitals, k) if caseless else None
+            wanted = literals >= MIN_LITERALS
             return F.when(
-                literals >= MIN_LITERALS,
+                in_capitals & wanted if caseless and not everywhere else wanted,
                 F.struct(
                     F.lit(caseless).alias("caseless"),
-                    (_in_capitals(cased, k) if caseless else F.lit(False)).alias("capitals"),
+                    (in_capitals if caseless else F.lit(False)).alias("capitals"),
                     k.cast("long").alias("place"),
                     F.xxhash64(F.lit(caseless), *words).alias("hash"),
                     F.slice(said, k + 1, WINDOW_WORDS).alias("said"),
@@ -95,7 +102,11 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
     named = let(said, lambda s: let(F.transform(s, _template), lambda t: windows(s, t)))
     caseless = let(
-        words, lambda c: let(F.transform(c, F.lower), lambda s: let(F.transform(s, _template), lambda t: windows(s, t, c)))
+        words,
+        lambda w: let(
+            F.transform(w, F.lower),
+            lambda s: let(_capitals(w, s), lambda c: let(F.transform(s, _template), lambda t: windows(s, t, c))),
+        ),
     )
     full = F.concat(named, caseless)
     # An inner explode would also test the array beforehand, and so compute it twice.
@@ -121,9 +132,13 @@ def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]] | None:
     windows: dict[tuple[int, bool], dict[int, list[str]]] = {}
     for row in items.collect():
         windows.setdefault((row.item_id, row.caseless), {})[row.place] = row.said
-    groups, singles = [], set()
-    for said in windows.values():
-        missable = len(said) - math.ceil(MIN_CONTAINED * len(said))
+    groups, singles, settled = [], set(), set()
+    for (item, caseless), said in sorted(windows.items()):
+        if caseless and item in settled:
+            continue
+        # Words other than names stand in both sets of windows, and in the caseless set at least as far apart.
+        count = max(len(said), len(windows.get((item, True), ())))
+        missable = count - math.ceil(MIN_CONTAINED * count)
         words, around = {}, Counter(at + k for at in said for k in range(WINDOW_WORDS))
         for at, some in said.items():
             words.update({at + k: w for k, w in enumerate(some) if _is_literal(w)})
@@ -135,9 +150,12 @@ def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]] | None:
         needed = missable // WINDOW_WORDS + ANCHORS_MET
         if len(chosen) >= needed:
             groups.append(list(chosen)[:needed])
+            settled.add(item)
         elif len(chosen) > missable // WINDOW_WORDS:
             singles.update(list(chosen)[: missable // WINDOW_WORDS + 1])
+            settled.add(item)
         else:
+            missable = len(said) - math.ceil(MIN_CONTAINED * len(said))
             longest = [max(filter(_is_literal, some), key=len, default="") for some in said.values()]
             least = sorted(longest, key=len, reverse=True)[: missable + 1]
             if "" in least:
@@ -210,7 +228,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("place").alias("item_place"),
         F.transform("said", inner).alias("item_said"),
     )
-    met = _windows(rows, "doc").join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
+    everywhere = not items.where("capitals").isEmpty()
+    met = _windows(rows, "doc", everywhere).join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
     # Windows that match side by side have the same distance between their places in both texts.
     pair = ["doc", "item_id", "caseless", "windows"]
     runs = (
