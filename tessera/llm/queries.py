@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language, packing, quality, simhash, toxicity, warc
+from tessera.llm import decontamination, exact_copies, fill_in_middle, language, packing, quality, simhash, toxicity, warc
 from tessera.llm import token_counts as counting
 from tessera.session import work_path
 from tessera.sources.tables import read_table
@@ -76,3 +76,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of unigram tokens of every document."""
     return counting.count_tokens(read_table(spark, folder, "documents"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example, and of the text restored from it."""
+    made = fill_in_middle.transform(read_table(spark, folder, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def text_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those with exactly the same text."""
+    return exact_copies.find_copies(read_table(spark, folder, "documents"))
