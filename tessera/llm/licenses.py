@@ -82,14 +82,15 @@ def _version(licence: str) -> str | None:
 def _telling_terms(rows, least: float) -> set[str]:
     """Terms of which a notice needs at least one to reach the similarity ``least`` to any template.
 
-    Without a template's heaviest terms, what is left of its unit vector is too short.
+    Without them, what is left of any template's unit vector is too short. Long
+    terms are taken first, since few texts without a notice have those.
     """
     telling, by_template = set(), {}
     for _, k, term, weight in rows:
         by_template.setdefault(k, []).append((weight, term))
     for some in by_template.values():
         left = 1.0
-        for weight, term in sorted(some, reverse=True):
+        for weight, term in sorted(some, key=lambda one: (-len(one[1]), one)):
             if left < least**2:
                 break
             telling.add(term)
@@ -111,21 +112,42 @@ def own_licenses(files: DataFrame, templates=TEMPLATES, least: float = MIN_SIMIL
     )
     known = spark.createDataFrame(sorted(idf.items()), "term string, idf double")  # both bounded by the templates
     terms = sorted(_telling_terms(rows, least))
-    telling = r"(?i)\b(" + "|".join(map(re.escape, terms)) + r")\b"
     # Most texts have none of these terms, nor the longest part of one, and need no search by line.
     parts = sorted({max(re.split("[.-]", term), key=len) for term in terms})
     files = files.where(F.arrays_overlap(F.split(F.lower("text"), "[^a-z0-9]+"), F.lit(parts)))
-    def notices_at(lines: Column) -> Column:
-        told = F.filter(F.transform(lines, lambda line, k: F.when(line.rlike(telling), k)), lambda k: k.isNotNull())
+    def counted(line: Column) -> Column:
+        terms = F.filter(F.regexp_extract_all(F.lower(line), F.lit(_TERM), F.lit(0)), lambda t: ~t.isin(*COMMON_WORDS))
+        return let(terms, lambda some: F.struct(F.filter(some, lambda t: t.isin(*idf)).alias("known"), F.size(some).alias("all")))
+
+    def may_match(some: Column) -> Column:
+        # No term weighs more than those of no template, so without enough known ones no template is near.
+        known = F.flatten(F.transform(some, lambda line: line["known"]))
+        unknown = F.aggregate(some, F.lit(0), lambda n, line: n + line["all"] - F.size(line["known"]))
+        needed = unknown * least**2
+
+        def square(known: Column) -> Column:
+            each = F.transform(F.array_distinct(known), lambda t: F.size(F.filter(known, lambda other: other == t)))
+            return F.aggregate(each, F.lit(0).cast("long"), lambda total, n: total + n.cast("long") * n)
+
+        enough = 1 - least**2 + 1e-9
+        return let(known, lambda k: (F.size(k).cast("double") * F.size(k) * enough >= needed) & (square(k) * enough >= needed))
+
+    def notices_at(lines: Column, counts: Column) -> Column:
+        told = F.array_compact(F.transform(counts, lambda line, k: F.when(F.exists(line["known"], lambda t: t.isin(*terms)), k)))
         starts = F.array_distinct(F.flatten(F.transform(told, lambda k: F.sequence(F.greatest(k - 2, F.lit(0)), k))))
-        blocks = F.transform(starts, lambda k: F.array(*(F.array_join(F.slice(lines, k + 1, n), "\n") for n in BLOCK_LINES)))
-        return F.concat(F.transform(told, lambda k: F.get(lines, k)), F.flatten(blocks))
 
-    lines = let(F.split("text", "\n"), notices_at)
-    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
-    notices = files.select("path", F.explode(F.array_distinct(F.concat(lines, whole))).alias("notice")).select(
+        def notice(k: Column, n: int) -> Column:
+            return F.when(may_match(F.slice(counts, k + 1, n)), F.array_join(F.slice(lines, k + 1, n), "\n"))
+
+        blocks = F.flatten(F.transform(starts, lambda k: F.array(*(notice(k, n) for n in BLOCK_LINES))))
+        whole = F.when(F.col("path").rlike(LICENSE_FILE) & may_match(counts), F.array_join(lines, "\n"))
+        return F.array_compact(F.concat(F.transform(told, lambda k: notice(k, 1)), blocks, F.array(whole)))
+
+    found = let(F.split("text", "\n"), lambda lines: let(F.transform(lines, counted), lambda counts: notices_at(lines, counts)))
+    notices = files.select("path", F.explode_outer(F.array_distinct(found)).alias("notice")).select(
         "path", F.xxhash64("notice").alias("notice"), F.lower("notice").alias("text")
     )
+    notices = notices.where("text is not null")  # an inner explode would work the notices out twice
     notices = persist_cut(notices.distinct(), "notices")  # read several times below; the texts only once
     terms = (
         notices
