@@ -1,26 +1,23 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage is a function of (spark, docs, folder), where ``docs`` are the
-documents that the stages before it kept and ``folder`` holds the tables.
+documents that the stages before it kept, as read from Parquet files, and
+``folder`` holds the tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, packing, quality, simhash, toxicity
 from tessera.llm.queries import toxicity_model
-from tessera.session import ROW, number_rows, persist_cut
+from tessera.session import persist_cut
 from tessera.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    model = toxicity_model(docs, read_table(spark, folder, "labels"))
-    rows = number_rows(docs)
-    toxic = toxicity.score(rows, model, id_col=ROW).where("score >= 0.5").select(F.col("doc_id").alias(ROW))
-    return rows.join(toxic, ROW, "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,12 +27,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return simhash.drop_near_duplicates(docs)
+    return simhash.drop_near_duplicates(docs, stored=True)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return decontamination.drop_leaks(docs, read_table(spark, folder, "benchmark"))
+    return decontamination.drop_leaks(docs, read_table(spark, folder, "benchmark"), stored=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,13 +10,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Largest number of rows a side table may have to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# The column with the number of a row.
-ROW = "_row"
 
 
 def build_session(app_name: str = "tessera", master: str | None = None) -> SparkSession:
@@ -88,6 +86,17 @@ def persist_cut(df: DataFrame, name: str = "cut") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def number_rows(df: DataFrame, name: str = "numbered") -> DataFrame:
-    """``df`` with a unique number in the column ``ROW``, written once so that every reader sees the same numbers."""
-    return persist_cut(df.withColumn(ROW, F.monotonically_increasing_id()), name)
+def number_rows(df: DataFrame, stored: bool = False) -> DataFrame:
+    """(row, content): a unique number for every row of ``df``, and its columns as one struct.
+
+    Readers of the result all see the same numbers. Rows are copied for this,
+    unless ``df`` is ``stored``: Parquet files as they are read, without joins
+    or generated rows. A row's place in its file then gives the number.
+    """
+    content = F.struct(*df.columns).alias("content")
+    if not stored:
+        return persist_cut(df.select(F.monotonically_increasing_id().alias("row"), content), "numbered")
+    place = df.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), content)
+    files = place.select("file").distinct().withColumn("number", F.row_number().over(Window.orderBy("file")))
+    files = bounded_broadcast(persist_cut(files, "files"))
+    return place.join(files, "file").select((F.shiftleft(F.col("number").cast("long"), 40) + F.col("row")).alias("row"), "content")
