@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import let
-from tessera.session import ROW, bounded_broadcast, number_rows, persist_cut
+from tessera.session import bounded_broadcast, number_rows, persist_cut
 
 WINDOW_WORDS = 5
 MIN_CONTAINED = 0.8
@@ -131,7 +131,7 @@ def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]] | None:
     """
     windows: dict[tuple[int, bool], dict[int, list[str]]] = {}
     for row in items.collect():
-        windows.setdefault((row.item_id, row.caseless), {})[row.place] = row.said
+        windows.setdefault((row.item, row.caseless), {})[row.place] = row.said
     groups, singles, settled = [], set(), set()
     for (item, caseless), said in sorted(windows.items()):
         if caseless and item in settled:
@@ -202,16 +202,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item's template windows found side by side in the document, give or take
     ``MAX_SHIFT`` words put in or left out between them, and whether
     they have the item's own values too (in any case, if either is in capitals). Null, empty and very short texts have
-    no window and never match. Documents without an id are reported under a null one.
+    no window and never match. Documents and items without an id are reported under a null one, and
+    of several items with the same id the one most contained counts.
     """
-    items = persist_cut(
-        _windows(benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates(["item_id"]), "item_id"),
-        "benchmark",
-    )
+    # Items are told apart by number, as ids may be missing or repeated.
+    asked_for = benchmark.select("item_id", "text").distinct().select(F.monotonically_increasing_id().alias("item"), "item_id", "text")
+    asked_for = persist_cut(asked_for, "items")
+    items = persist_cut(_windows(asked_for.select("item", "text"), "item"), "benchmark")
     # Rows are told apart by number, as ids may be missing or repeated.
-    rows = docs.select(F.struct(F.monotonically_increasing_id().alias(ROW), "doc_id").alias("doc"), "text")
-    sizes = items.groupBy("item_id", "caseless").agg(F.count("*").alias("windows"), F.max("place").alias("last"))
-    if sizes.select("item_id").distinct().limit(_MAX_ANCHORED_ITEMS + 1).count() <= _MAX_ANCHORED_ITEMS:
+    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc"), "text")
+    sizes = items.groupBy("item", "caseless").agg(F.count("*").alias("windows"), F.max("place").alias("last"))
+    if sizes.select("item").distinct().limit(_MAX_ANCHORED_ITEMS + 1).count() <= _MAX_ANCHORED_ITEMS:
         rows = rows.where(_may_contain(F.col("text"), items))
 
     # A name at either end of an item may run on into the text around it, so the ends are not compared.
@@ -220,8 +221,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         last = (F.col("place") == F.col("last")) & (k == WINDOW_WORDS - 1)
         return F.when(~(first | last), word)
 
-    asked = items.join(sizes, ["item_id", "caseless"]).select(
-        "item_id",
+    asked = items.join(sizes, ["item", "caseless"]).select(
+        "item",
         "windows",
         "hash",
         F.col("capitals").alias("item_capitals"),
@@ -231,7 +232,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     everywhere = not items.where("capitals").isEmpty()
     met = _windows(rows, "doc", everywhere).join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
     # Windows that match side by side have the same distance between their places in both texts.
-    pair = ["doc", "item_id", "caseless", "windows"]
+    pair = ["doc", "item", "caseless", "windows"]
     runs = (
         met.repartition(*pair)
         .groupBy(*pair, (F.col("place") - F.col("item_place")).alias("shift"))
@@ -255,6 +256,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = F.array_distinct(F.transform("filled", lambda pair: pair["item_said"]))
     return (
         copies.where(F.size("filled") == F.size(values))
+        .join(bounded_broadcast(asked_for.select("item", "item_id")), "item")
         .groupBy("doc.doc_id", "item_id")
         .agg(
             F.max(F.col("found") / F.col("windows")).alias("contained"),
@@ -263,8 +265,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with the columns of ``docs``."""
-    rows = number_rows(docs)
-    leaks = find_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(ROW)).distinct()
-    return rows.join(leaks, ROW, "left_anti").select(docs.columns)
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, stored: bool = False) -> DataFrame:
+    """The documents that contain no benchmark item, with the columns of ``docs``. See :func:`number_rows` for ``stored``."""
+    rows = number_rows(docs, stored)
+    texts = rows.select(F.col("row").alias("doc_id"), F.col("content.text").alias("text"))
+    leaks = persist_cut(find_leaks(texts, benchmark).select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return rows.join(bounded_broadcast(leaks), "row", "left_anti").select("content.*")

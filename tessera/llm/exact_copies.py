@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.session import bounded_broadcast, persist_cut
 
 # Digests for each shard of a new index.
-SHARD_DIGESTS = 16_384
+SHARD_DIGESTS = 4_096
 # Fingerprints of 16 bits for each bucket of a filter; moves before it counts as full.
 _SLOTS, _MOVES = 4, 500
 # Digests that a task remembers to send on repeated ones only twice.

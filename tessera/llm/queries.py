@@ -46,8 +46,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The classifier fitted to the documents that ``labels`` (doc_id, toxic) covers."""
-    known = labels.select("doc_id", F.col("toxic").alias("label")).dropDuplicates(["doc_id"])
-    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id").select("text", "label"))
+    return toxicity.train(toxicity.labelled_texts(docs, labels.select("doc_id", F.col("toxic").alias("label"))))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,11 +64,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "warc")
     warc.archive_pages(read_table(spark, folder, "pages"), path)
     return warc.read(spark, path).select(
-        F.col("record_id").cast("long").alias("page_id"),
+        F.col("record_id").try_cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"),
+        F.col("refers_to").try_cast("long").alias("refers_to"),
     )
 
 

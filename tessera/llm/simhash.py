@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
-from tessera.session import ROW, number_rows, persist_cut
+from tessera.session import bounded_broadcast, number_rows, persist_cut
 
 BITS = 64
 # Fingerprints compared directly within one bucket; larger buckets are split by further masks.
@@ -212,20 +212,19 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4, stored: bool = False) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest doc_id stays.
 
     Of several rows with that doc_id one stays, and of a group without any
     doc_id one row. Rows that are no near copies all stay, whatever their ids.
-    The columns are those of ``docs``.
+    The columns are those of ``docs``. See :func:`number_rows` for ``stored``.
     """
-    rows = number_rows(docs)
-    groups = persist_cut(
-        near_duplicates(rows, id_col=ROW, words=words, radius=radius).select(F.col("doc_id").alias(ROW), "component_id"),
-        "groups",
-    )
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    rows = number_rows(docs, stored)
+    texts = rows.select("row", F.col("content.text").alias("text"))
+    groups = near_duplicates(texts, id_col="row", words=words, radius=radius).select(F.col("doc_id").alias("row"), "component_id")
+    groups = persist_cut(groups.join(rows.select("row", "content.doc_id"), "row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    gone = persist_cut(groups.join(kept, "row", "left_anti").select("row"), "copies")
     # Fewer rows go than stay, so the texts are compared with those that go.
-    gone = groups.join(kept, ROW, "left_anti").select(ROW)
-    return rows.join(gone, ROW, "left_anti").select(docs.columns)
+    return rows.join(bounded_broadcast(gone), "row", "left_anti").select("content.*")

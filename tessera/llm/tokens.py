@@ -12,6 +12,8 @@ import numpy as np
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A space with white space on both sides joins it; elsewhere every space starts a new piece.
 _WHITE_RUN = re.compile(r"\s (?:\s|\Z)")
+# The vocabulary's only special token. Texts that spell it out get its id, and are encoded apart on either side.
+SPECIAL_TOKEN, SPECIAL_ID = "<|endoftext|>", 50256
 _CACHE_PIECES, _CACHE_CHARS = 500_000, 64
 
 
@@ -35,6 +37,10 @@ class TokenIds:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        special = np.array([SPECIAL_ID], dtype="<u4").tobytes()
+        return special.join(map(self._plain, text.split(SPECIAL_TOKEN)))
+
+    def _plain(self, text: str) -> bytes:
         if _WHITE_RUN.search(text):
             return self.encode(text)
         first, *rest = text.split(" ")

@@ -122,6 +122,29 @@ def _fit(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, steps: i
     return weights * scale, bias
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """(text, label) of at most ``max_rows`` different labelled texts, chosen by a hash.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and label. A doc_id with
+    several labels counts as toxic if one of them says so. Only ids and hashes
+    are joined with the labels; texts are read again for the chosen rows alone.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("hash"))
+    known = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    chosen = (
+        docs.select("doc_id", "hash")
+        .join(known, "doc_id")
+        .groupBy("hash", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .orderBy(F.xxhash64("hash", "label"), "hash", "label")
+        .limit(max_rows)
+    )
+    chosen = F.broadcast(persist_cut(chosen, "chosen"))  # max_rows rows at most
+    texts = docs.join(chosen, ["doc_id", "hash"]).dropDuplicates(["hash", "label"]).select("text", "label")
+    return persist_cut(texts, "labelled")
+
+
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Fit the classifier to the columns ``text`` and ``label`` (1 toxic, 0 clean).
 
@@ -174,6 +197,28 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityMod
     return ToxicityModel({r.ngram: float(w) for r, w in zip(features, weights)}, float(bias))
 
 
+def _scores(texts: pa.Array, model: ToxicityModel, known: _Features, weights: np.ndarray) -> np.ndarray:
+    sums = [model.bias + weights[known.of_text(t.as_py())].sum() if model.weights else model.bias for t in texts]
+    return 1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -30, 30)))
+
+
+def _features(model: ToxicityModel) -> tuple[_Features, np.ndarray]:
+    return _Features({g: k for k, g in enumerate(model.weights)}), np.array(list(model.weights.values()))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, unchanged; texts are scored where they are read."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MAX_FEATURES
+    place = docs.columns.index(text_col)
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, weights = _features(shared.value)
+        for part in parts:
+            yield part.filter(pa.array(_scores(part.column(place), shared.value, known, weights) < limit, pa.bool_()))
+
+    return docs.mapInArrow(batches, docs.schema)
+
+
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, score) of every row, the score from 0 (clean) to 1 (toxic).
 
@@ -183,12 +228,9 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MAX_FEATURES
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        known = _Features({g: k for k, g in enumerate(model.weights)})
-        weights = np.array(list(model.weights.values()))
+        known, weights = _features(shared.value)
         for part in parts:
-            sums = [model.bias + weights[known.of_text(t.as_py())].sum() if model.weights else model.bias for t in part.column(1)]
-            scores = 1 / (1 + np.exp(-np.clip(np.array(sums, dtype=float), -30, 30)))
+            scores = _scores(part.column(1), shared.value, known, weights)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -89,9 +89,8 @@ def test_word_cache_gives_the_tokenizers_ids():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     encode = tokens.TokenIds(tokens.vocabulary_file())
-    for text in ["", " ", "a  b", "a \n b\n", "don't  stop \t now ", "é ü  x", "<|endoftext|> hi", "a\n\n  b c"]:
+    for text in ["", " ", "a  b", "a \n b\n", "don't  stop \t now ", "é ü  x", "<|endoftext|> hi", "a <|endoftext|><|endoftext|>\n b", "a\n\n  b c"]:
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
