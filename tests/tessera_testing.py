@@ -11,6 +11,7 @@ from pathlib import Path
 TABLES = (
     "operands", "file_lines", "matrix_entries", "vector_entries", "tensor_entries",
     "multiply_requests", "lineitem", "orders", "part", "embeddings",
+    "events", "customer", "supplier",
 )
 
 
