@@ -40,20 +40,21 @@ def checked_pairs(pairs: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def matvec_keyed(matrix: DataFrame, vector: DataFrame, keys: list[str],
-                 ids: DataFrame | None = None, key_work: int = KEY_WORK) -> DataFrame:
+                 ids: DataFrame | None = None, key_work: int = KEY_WORK, stored: bool = False) -> DataFrame:
     """y = A x for vectors already tagged with their product keys.
 
     ``matrix``: (operand_id, i, j, v). ``vector``: keys..., ``_mat`` (the
     matrix operand it multiplies), ``j`` (its index) and ``_xv`` (its value).
     ``ids`` (column operand_id), when given, restricts the matrix rows before
     the shuffle; pass it broadcast-hinted when it is small. Columns forming
-    more than ``key_work`` partial products are split (see :func:`split_hot_keys`).
+    more than ``key_work`` partial products are split (see :func:`split_hot_keys`,
+    also for ``stored``).
     Returns keys..., i, v: one row per matrix row that meets a vector entry.
     """
     if ids is not None:
         matrix = matrix.join(ids, "operand_id", "left_semi")
     a = matrix.select(F.col("operand_id").alias("_mat"), "i", "j", F.col("v").alias("_av"))
-    a, vector, join_keys = split_hot_keys(a, vector, ["_mat", "j"], key_work)
+    a, vector, join_keys = split_hot_keys(a, vector, ["_mat", "j"], key_work, stored)
     return (
         a.join(vector, join_keys, "inner")
         .groupBy(*keys, "i")
@@ -84,37 +85,45 @@ def matvec(pairs: DataFrame, matrix: DataFrame, vector: DataFrame,
 
 
 def split_hot_keys(left: DataFrame, right: DataFrame, keys: list[str],
-                   key_work: int = KEY_WORK) -> tuple[DataFrame, DataFrame, list[str]]:
+                   key_work: int = KEY_WORK, stored: bool = False) -> tuple[DataFrame, DataFrame, list[str]]:
     """Split join keys that would form more than ``key_work`` row pairs.
 
-    A key with l left and r right rows gets ceil(l * r / key_work) buckets, at
-    most one for each row of its larger side: those rows are spread over the
-    buckets and the smaller side's rows are copied to each. Other keys keep
-    one bucket. Counting is combined map-side before its shuffle, and the
-    table of hot keys is written once and broadcast behind a size check.
-    Returns both sides with a ``_salt`` column and the join keys to use.
+    The row pairs of a key with l left and r right rows are a grid of l by r.
+    It is cut into about l * r / key_work cells, as square as both sides allow:
+    each left row takes one of the grid's rows and is copied to all its
+    columns, each right row the other way round. So a key that is heavy on both
+    sides costs few copies. Other keys keep one cell.
+
+    Both sides are counted and then joined, so they are written once first,
+    unless they are ``stored`` already. Returns both sides and the join keys to
+    use, which are the same as before if no key is hot.
     """
-    counts = left.groupBy(*keys).agg(F.count("*").alias("_l")).join(
-        right.groupBy(*keys).agg(F.count("*").alias("_r")), keys
+    if not stored:
+        left, right = persist_cut(left, "left"), persist_cut(right, "right")
+    counts = left.groupBy(*keys).agg(F.count("*").cast("double").alias("_l")).join(
+        right.groupBy(*keys).agg(F.count("*").cast("double").alias("_r")), keys
     )
-    pairs = F.col("_l").cast("double") * F.col("_r")
-    hot = counts.where(pairs > key_work).select(
-        *keys,
-        F.least(F.ceil(pairs / key_work), F.greatest("_l", "_r")).cast("int").alias("_buckets"),
-        (F.col("_l") >= F.col("_r")).alias("_left_spread"),
+    cells = F.ceil(F.col("_l") * F.col("_r") / key_work)
+    across = F.least(F.greatest(F.sqrt(cells * F.col("_r") / F.col("_l")), F.lit(1.0)), "_r")
+    hot = counts.where(F.col("_l") * F.col("_r") > key_work).withColumn("_across", F.ceil(across).cast("int"))
+    hot = hot.select(*keys, F.least(F.ceil(cells / F.col("_across")), "_l").cast("int").alias("_down"), "_across")
+    hot = persist_cut(hot, "hot_keys")
+    if hot.isEmpty():
+        return left, right, keys
+    hot = bounded_broadcast(hot)
+
+    def salted(side: DataFrame, own: str, own_cells: str, other: str, other_cells: str) -> DataFrame:
+        # Numbers spread equal rows too; stored rows get the same ones if a task runs again.
+        place = F.pmod(F.xxhash64("_n"), F.coalesce(own_cells, F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other_cells, F.lit(1)) - 1))
+        numbered = side.withColumn("_n", F.monotonically_increasing_id()).join(hot, keys, "left")
+        return numbered.withColumn(own, place).withColumn(other, copies).drop("_n", "_down", "_across")
+
+    return (
+        salted(left, "_row", "_down", "_column", "_across"),
+        salted(right, "_column", "_across", "_row", "_down"),
+        [*keys, "_row", "_column"],
     )
-    hot = bounded_broadcast(persist_cut(hot, "hot_keys"))
-
-    def salted(side: DataFrame, spread):
-        own = F.array(F.pmod(F.xxhash64(*side.columns), F.col("_buckets")).cast("int"))
-        salts = (
-            F.when(F.col("_buckets").isNull(), F.array(F.lit(0)))
-            .when(spread, own)
-            .otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))
-        )
-        return side.join(hot, keys, "left").withColumn("_salt", F.explode(salts)).drop("_buckets", "_left_spread")
-
-    return salted(left, F.col("_left_spread")), salted(right, ~F.col("_left_spread")), [*keys, "_salt"]
 
 
 def matmul(pairs: DataFrame, left: DataFrame, right: DataFrame,

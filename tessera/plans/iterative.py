@@ -30,7 +30,7 @@ def _square_matrices(t: Tables) -> DataFrame:
 def _step(a: DataFrame, x: DataFrame) -> DataFrame:
     """y = A x per operand; x is (operand_id, j, _xv)."""
     tagged = x.select("operand_id", F.col("operand_id").alias("_mat"), "j", "_xv")
-    return matvec_keyed(a, tagged, ["operand_id"])
+    return matvec_keyed(a, tagged, ["operand_id"], stored=True)
 
 
 def power_iteration(spark: SparkSession, folder: str, steps: int = POWER_STEPS) -> DataFrame:

@@ -105,5 +105,16 @@ def test_hot_keys_are_split_whichever_side_is_heavy(spark, left_rows, right_rows
     left = mats.where("operand_id = 1").select(F.col("j").alias("k"), "i")
     right = mats.where("operand_id = 2").select(F.col("i").alias("k"), "j")
     left, right, keys = products.split_hot_keys(left, right, ["k"], key_work=20)
-    buckets = left.join(right, keys).where("k = 0").groupBy("_salt").count().collect()
+    buckets = left.join(right, keys).where("k = 0").groupBy("_row", "_column").count().collect()
     assert len(buckets) > 3 and sum(b["count"] for b in buckets) == left_rows * right_rows
+
+
+def test_key_heavy_on_both_sides_is_copied_little(spark):
+    """A million row pairs under one key, all rows equal, spread over cells without many copies."""
+    rows = spark.range(1000).select(F.lit(0).alias("k"), F.lit("same").alias("x"))
+    left, right, keys = products.split_hot_keys(rows, rows.withColumnRenamed("x", "y"), ["k"], key_work=10_000)
+    assert left.count() <= 11_000 and right.count() <= 11_000
+    cells = [r["count"] for r in left.join(right, keys).groupBy("_row", "_column").count().collect()]
+    assert sum(cells) == 1_000_000 and len(cells) >= 100 and max(cells) <= 30_000
+    light = products.split_hot_keys(rows, rows, ["k"], key_work=1_000_000)
+    assert light[2] == ["k"] and light[0].count() == 1000
