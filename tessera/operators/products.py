@@ -94,12 +94,12 @@ def split_hot_keys(left: DataFrame, right: DataFrame, keys: list[str],
     columns, each right row the other way round. So a key that is heavy on both
     sides costs few copies. Other keys keep one cell.
 
-    Both sides are counted and then joined, so they are written once first,
-    unless they are ``stored`` already. Returns both sides and the join keys to
-    use, which are the same as before if no key is hot.
+    Both sides are counted here and joined by the caller, so pass tables, not
+    work to be done twice. Sides with hot keys are written first, unless they
+    are ``stored`` already: rows then keep their cells if a task runs again.
+    Returns both sides and the join keys to use; all are unchanged if no key is
+    hot.
     """
-    if not stored:
-        left, right = persist_cut(left, "left"), persist_cut(right, "right")
     counts = left.groupBy(*keys).agg(F.count("*").cast("double").alias("_l")).join(
         right.groupBy(*keys).agg(F.count("*").cast("double").alias("_r")), keys
     )
@@ -110,6 +110,8 @@ def split_hot_keys(left: DataFrame, right: DataFrame, keys: list[str],
     hot = persist_cut(hot, "hot_keys")
     if hot.isEmpty():
         return left, right, keys
+    if not stored:
+        left, right = persist_cut(left, "left"), persist_cut(right, "right")
     hot = bounded_broadcast(hot)
 
     def salted(side: DataFrame, own: str, own_cells: str, other: str, other_cells: str) -> DataFrame:

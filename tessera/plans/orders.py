@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.tokens import is_zero
 from tessera.operators.products import split_hot_keys
+from tessera.session import persist_cut
 from tessera.sources.tables import read_table
 
 # Part sizes at or below this are "small" in order_small_part_totals.
@@ -73,7 +74,8 @@ def _times_matrix(a: DataFrame, b: DataFrame) -> DataFrame:
     """A B for single matrices a (i, j, v) and b (k, j, w)."""
     left = a.select("i", F.col("j").alias("_k"), F.col("v").alias("_a"))
     right = b.select(F.col("k").alias("_k"), "j", F.col("w").alias("_b"))
-    left, right, keys = split_hot_keys(left, right, ["_k"])
+    left, right = persist_cut(left, "left"), persist_cut(right, "right")  # counted, then joined
+    left, right, keys = split_hot_keys(left, right, ["_k"], stored=True)
     return left.join(right, keys, "inner").groupBy("i", "j").agg(
         F.sum(F.col("_a") * F.col("_b")).alias("v")
     )
@@ -109,7 +111,7 @@ def order_embedding_product(spark: SparkSession, folder: str) -> DataFrame:
     parts = emb.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).select(
         F.col("vec_id").cast("bigint").alias("k"), scaled.alias("e")
     )
-    orders = _sparse_order_part(spark, folder).select("i", F.col("j").alias("k"), "v")
+    orders = persist_cut(_sparse_order_part(spark, folder).select("i", F.col("j").alias("k"), "v"), "orders")
     orders, parts, keys = split_hot_keys(orders, parts, ["k"])
     cells = orders.join(parts, keys).select("i", "v", F.posexplode("e").alias("j", "w"))
     return cells.where("w is not null").groupBy("i", F.col("j").cast("bigint").alias("j")).agg(
