@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.formatting import with_entry_line, with_triplet_line
 from tessera.operators.entries import valid_matrix_rows
 from tessera.session import work_path
+from tessera.sources import matrix_market
 from tessera.sources.tables import Tables
 
 
@@ -35,3 +36,26 @@ def export_triplets(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or work_path(spark, "export_triplets")
     rows = valid_matrix_rows(Tables(spark, folder).matrix_entries)
     return _write_lines(spark, with_triplet_line(rows), out)
+
+
+def matrix_market_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every coordinate matrix as a Matrix Market file, and load the files back.
+
+    Files lie under ``<out>/files``. Entries that the format can't hold (no
+    value, or an index that is missing or negative) are set aside under
+    ``<out>/set_aside``. Returns (operand_id, n_rows, n_cols, i, j, v).
+    """
+    out = out or work_path(spark, "matrix_market")
+    t = Tables(spark, folder)
+    entries = matrix_market.fits(t.matrix_entries.select("operand_id", "i", "j", "v"))
+    entries.where("not fits").drop("fits").write.parquet(f"{out}/set_aside")
+    matrix_market.write(entries.where("fits").drop("fits"), t.operands.select("operand_id", "n_rows", "n_cols"), f"{out}/files")
+    return matrix_market.read(spark, f"{out}/files")
+
+
+# Reference SQL (DuckDB) over the tables as views, used to test the job above.
+MATRIX_MARKET_FILES_SQL = """
+SELECT m.operand_id, greatest(any_value(n_rows) OVER w, max(i) OVER w + 1), greatest(any_value(n_cols) OVER w, max(j) OVER w + 1), i, j, v
+FROM matrix_entries m LEFT JOIN operands USING (operand_id) WHERE i >= 0 AND j >= 0 AND v IS NOT NULL
+WINDOW w AS (PARTITION BY m.operand_id)
+"""
