@@ -66,17 +66,21 @@ def _in_capitals(capitals: Column, k: Column) -> Column:
     return F.aggregate(around, F.lit(0), lambda total, one: total + one) > 0
 
 
-def _windows(rows: DataFrame, key: str, everywhere: bool = True) -> DataFrame:
+def _windows(rows: DataFrame, key: str, everywhere: bool = True, asked: Column | None = None) -> DataFrame:
     """(key, caseless, capitals, place, hash, said) for every window with enough literal words.
 
     Each text has two sets of windows: with placeholders for names, and
     caseless ones of single words, which tell whether they lie in capitals.
     Unless ``everywhere``, caseless windows are made only of passages in capitals.
+    With ``asked``, an array of hashes, only windows with one of these are made.
     """
 
     def windows(said: Column, template: Column, capitals: Column | None = None) -> Column:
         caseless = capitals is not None
 
+        def hashed(k: Column) -> Column:
+            return F.xxhash64(F.lit(caseless), *(F.get(template, k + j) for j in range(WINDOW_WORDS)))
+
         def window(_: Column, k: Column) -> Column:
             words = [F.get(template, k + j) for j in range(WINDOW_WORDS)]
             literals = sum((F.when(w.startswith("#"), 0).otherwise(1) for w in words), F.lit(0))
@@ -88,12 +92,21 @@ def _windows(rows: DataFrame, key: str, everywhere: bool = True) -> DataFrame:
                     F.lit(caseless).alias("caseless"),
                     (in_capitals if caseless else F.lit(False)).alias("capitals"),
                     k.cast("long").alias("place"),
-                    F.xxhash64(F.lit(caseless), *words).alias("hash"),
+                    hashed(k).alias("hash"),
                     F.slice(said, k + 1, WINDOW_WORDS).alias("said"),
                 ),
             )
 
-        return F.transform(template, window)
+        if asked is None:
+            return F.transform(template, window)
+
+        def met(hashes: Column) -> Column:
+            found = F.array_intersect(hashes, asked)
+            places = F.transform(hashes, lambda h, k: F.struct(h.alias("hash"), k.alias("k")))
+            some = let(found, lambda f: F.when(F.size(f) > 0, F.filter(places, lambda p: F.array_contains(f, p["hash"]))))
+            return F.transform(F.coalesce(some, F.slice(places, 1, 0)), lambda p: window(p, p["k"]))
+
+        return let(F.transform(template, lambda _, k: hashed(k)), met)
 
     def lower_literals(token: Column) -> Column:
         return F.when(token.rlike(r"^\p{Lu}"), token).otherwise(F.lower(token))
@@ -212,8 +225,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Rows are told apart by number, as ids may be missing or repeated.
     rows = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc"), "text")
     sizes = items.groupBy("item", "caseless").agg(F.count("*").alias("windows"), F.max("place").alias("last"))
+    hashes = None
     if sizes.select("item").distinct().limit(_MAX_ANCHORED_ITEMS + 1).count() <= _MAX_ANCHORED_ITEMS:
         rows = rows.where(_may_contain(F.col("text"), items))
+        # As one text, the array is a single constant of the plan.
+        every = ",".join(str(r.hash) for r in items.select("hash").distinct().collect())
+        hashes = F.split(F.lit(every), ",").cast("array<bigint>") if every else None
 
     # A name at either end of an item may run on into the text around it, so the ends are not compared.
     def inner(word: Column, k: Column) -> Column:
@@ -230,7 +247,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.transform("said", inner).alias("item_said"),
     )
     everywhere = not items.where("capitals").isEmpty()
-    met = _windows(rows, "doc", everywhere).join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
+    met = _windows(rows, "doc", everywhere, hashes).join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
     # Windows that match side by side have the same distance between their places in both texts.
     pair = ["doc", "item", "caseless", "windows"]
     runs = (
