@@ -1,10 +1,11 @@
-"""Triangular systems against NumPy on small made-up matrices."""
+"""Triangular systems and singular vectors against NumPy on small made-up matrices."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 
+from tessera.operators.singular import singular_vectors
 from tessera.operators.triangular import solve_lower
 
 SYSTEMS = "left_id long, right_id long, n long"
@@ -45,3 +46,35 @@ def test_triangular_systems(spark, block_rows):
 def test_no_triangular_systems(spark):
     empty = solve_lower(spark.createDataFrame([], SYSTEMS), spark.createDataFrame([], ENTRIES), spark.createDataFrame([], VECTORS))
     assert empty.collect() == []
+
+
+def test_singular_vectors(spark):
+    rng = np.random.default_rng(8)
+    turn = lambda n: np.linalg.qr(rng.normal(size=(n, n)))[0]
+    matrices = {
+        1: np.where(rng.random((90, 60)) < 0.1, rng.normal(size=(90, 60)), 0),
+        2: 1e200 * rng.normal(size=(7, 40)),  # squares would leave the range of doubles
+        3: turn(40) @ np.diag(10.0 ** -np.arange(40)) @ turn(40),
+        4: np.eye(30),
+        5: np.outer(np.arange(1.0, 6), np.arange(1.0, 4)),
+        6: np.array([[-3.0]]),
+    }
+    rows = [e for m, a in matrices.items() for e in _entries(m, a)]
+    got = singular_vectors(spark.createDataFrame(rows, ENTRIES)).toPandas()
+    for m, a in matrices.items():
+        a = a[np.any(a, axis=1)][:, np.any(a, axis=0)]
+        want = np.linalg.svd(a, compute_uv=False)[:10]
+        want = want[want >= 1e-5 * want[0]]
+        mine = got[got.operand_id == m]
+        sigma = mine.groupby("rank").sigma.first().to_numpy()
+        np.testing.assert_allclose(sigma, want, rtol=1e-6)
+        u, v = (mine[mine.axis == axis].pivot(index="idx", columns="rank", values="weight").to_numpy() for axis in ("row", "col"))
+        assert len(u) == a.shape[0] and len(v) == a.shape[1]
+        for x in (u, v):
+            np.testing.assert_allclose(x.T @ x, np.eye(len(want)), atol=1e-4)
+        np.testing.assert_allclose(a / want[0] @ v, u * (sigma / want[0]), atol=1e-4)
+        np.testing.assert_allclose(a.T / want[0] @ u, v * (sigma / want[0]), atol=1e-4)
+
+
+def test_no_matrices(spark):
+    assert singular_vectors(spark.createDataFrame([], ENTRIES)).collect() == []
