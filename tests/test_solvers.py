@@ -1,10 +1,11 @@
-"""Triangular systems and singular vectors against NumPy on small made-up matrices."""
+"""Triangular systems, singular vectors and factors against NumPy on small made-up matrices."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 
+from tessera.operators.factors import factorize
 from tessera.operators.singular import singular_vectors
 from tessera.operators.triangular import solve_lower
 
@@ -76,5 +77,20 @@ def test_singular_vectors(spark):
         np.testing.assert_allclose(a.T / want[0] @ u, v * (sigma / want[0]), atol=1e-4)
 
 
+def test_factors_predict_held_out_cells(spark):
+    rng = np.random.default_rng(2)
+    ratings = 100 + 10 * rng.normal(size=(80, 3)) @ rng.normal(size=(3, 60))
+    known = rng.random(ratings.shape) < 0.5
+    rows = [(1, int(i), int(j), float(ratings[i, j])) for i, j in zip(*np.nonzero(known))]
+    rows += [(2, 0, 0, 5.0), (2, 3, 0, 5.0), (3, -1, 9, 0.0)]
+    got = factorize(spark.createDataFrame(rows, ENTRIES)).toPandas()
+    factors = {key: np.stack(part.sort_values("idx").factors) for key, part in got.groupby(["operand_id", "axis"])}
+    off = (factors[1, "row"] @ factors[1, "col"].T - ratings)[~known]
+    assert np.sqrt(np.mean(off**2)) < 0.2 * ratings.std()
+    np.testing.assert_allclose(factors[2, "row"] @ factors[2, "col"].T, [[5.0], [5.0]])
+    np.testing.assert_allclose(factors[3, "row"] @ factors[3, "col"].T, [[0.0]])
+
+
 def test_no_matrices(spark):
+    assert factorize(spark.createDataFrame([], ENTRIES)).collect() == []
     assert singular_vectors(spark.createDataFrame([], ENTRIES)).collect() == []
