@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.operators.factors import factorize
+from tessera.operators.similar_rows import similar_rows
 from tessera.operators.singular import singular_vectors
 from tessera.operators.triangular import solve_lower
 
@@ -91,6 +92,30 @@ def test_factors_predict_held_out_cells(spark):
     np.testing.assert_allclose(factors[3, "row"] @ factors[3, "col"].T, [[0.0]])
 
 
+@pytest.mark.parametrize("key_work", [20, 10**7])
+def test_similar_rows(spark, key_work):
+    rng = np.random.default_rng(4)
+    sparse = np.where(rng.random((120, 30)) < 0.1, rng.normal(size=(120, 30)), 0)
+    near = sparse[:40] * np.exp(0.4 * rng.normal(size=(40, 30)))
+    scaled = 3 * sparse[:20]
+    common = np.c_[np.ones(25), np.where(rng.random((25, 29)) < 0.05, 0.5, 0)]
+    common[::5] *= -1  # opposite directions are not alike
+    matrices = {1: np.r_[sparse, near, scaled], 2: np.r_[common, common], 3: 1e-200 * common, 4: np.ones((1, 3))}
+    rows = [e for m, a in matrices.items() for e in _entries(m, a)]
+    rows += [(5, -3, 7, 1.0), (5, 2, 7, 1e300), (5, 4, 7, -1.0), (5, 5, 8, 1.0)]
+    got = similar_rows(spark.createDataFrame(rows, ENTRIES), key_work=key_work).collect()
+    want = {(5, -3, 2): 1.0}
+    for m, a in matrices.items():
+        a = a / np.abs(a).max()
+        lengths = np.linalg.norm(a, axis=1)
+        cosines = a @ a.T / np.maximum(np.outer(lengths, lengths), 1e-300)
+        want |= {(m, int(i), int(j)): cosines[i, j] for i, j in zip(*np.nonzero(cosines >= 0.9)) if i < j}
+    assert len(got) == len(want) > 150
+    for r in got:
+        assert r.similarity == pytest.approx(want[r.operand_id, r.row_a, r.row_b], rel=1e-9)
+
+
 def test_no_matrices(spark):
+    assert similar_rows(spark.createDataFrame([], ENTRIES)).collect() == []
     assert factorize(spark.createDataFrame([], ENTRIES)).collect() == []
     assert singular_vectors(spark.createDataFrame([], ENTRIES)).collect() == []
