@@ -35,6 +35,8 @@ def test_request_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert got.count() == got.select("request_id").distinct().count()
     ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     assert ok, why
+    stored = spark.read.parquet(f"{out}/answers/products").groupBy("left_id", "right_id", "op")
+    assert stored.agg(F.countDistinct("batch_id", "attempt").alias("times")).where("times > 1").isEmpty()
     streamed = requests.answered_products(spark, out)
     batch = checked.read_request_products(spark, f"{scratch}/batch")
     ok, why = same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
