@@ -12,9 +12,12 @@ capitals, like headlines, are therefore compared word by word without case.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import regex
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,153 +38,112 @@ UNITS = (
     "month", "months", "year", "years", "dollar", "dollars", "euro", "euros", "cent", "cents", "percent",
 )
 # Numbers, names (runs of capitalised words) and other words.
-_TOKEN = r"\d+(?:[.,]\d+)*|\p{Lu}\p{L}*(?: \p{Lu}\p{L}*)*|\p{L}+"
-# The same for passages in capitals, which do not show what is a name.
-_WORD = r"\d+(?:[.,]\d+)*|\p{L}+"
-# Telling words of an item that a document must have for a closer look ...
-ANCHORS_MET = 2
-# ... which is tested for up to this many items; beyond, every document gets the closer look.
-_MAX_ANCHORED_ITEMS = 2_000
-
+_TOKEN = regex.compile(r"[0-9]+(?:[.,][0-9]+)*|\p{Lu}\p{L}*(?: \p{Lu}\p{L}*)*|\p{L}+")
 _NUMBER, _NAME, _UNIT = "#number", "#name", "#unit"
-
-
-def _template(token: Column) -> Column:
-    return (
-        F.when(token.rlike(r"^\d"), _NUMBER)
-        .when(token.rlike(r"^\p{Lu}"), _NAME)
-        .when(token.isin(*UNITS), _UNIT)
-        .otherwise(token)
-    )
-
-
-def _capitals(words: Column, lower: Column) -> Column:
-    """1 for each word with a capital, -1 for each without, 0 for numbers."""
-    return F.transform(words, lambda w, k: F.when(w != F.get(lower, k), 1).when(w < ":", 0).otherwise(-1))
-
-
-def _in_capitals(capitals: Column, k: Column) -> Column:
-    """Whether most words around the window at ``k`` have a capital."""
-    around = F.slice(capitals, F.greatest(k - WINDOW_WORDS, F.lit(0)) + 1, F.lit(3 * WINDOW_WORDS))
-    return F.aggregate(around, F.lit(0), lambda total, one: total + one) > 0
-
-
-def _windows(rows: DataFrame, key: str, everywhere: bool = True) -> DataFrame:
+# Bits of the table that tells which windows no item has; it takes 2 MB for any number of items.
+_FILTER_BITS = 1 << 24
+# Words remembered by a task, and windows passed on at once.
+_KNOWN_WORDS, _BATCH_WINDOWS = 500_000, 20_000
+_WINDOW = "caseless boolean, capitals boolean, place long, hash long, said array<string>"
+
+
+class _Words(dict):
+    """The template of each word as a number: a hash, then two bits for its capital and one for a literal word."""
+
+    def __init__(self, caseless: bool):
+        self.caseless = caseless
+
+    def __missing__(self, word: str) -> int:
+        said = word.lower() if self.caseless else _said(word)
+        number = said[0] in "0123456789"
+        template = _NUMBER if number else _NAME if said[0].isupper() else _UNIT if said in UNITS else said
+        capital = 1 if number else 2 if word != word.lower() else 0
+        code = xxhash.xxh3_64_intdigest(template, seed=self.caseless) & ~7 | capital << 1 | (not template.startswith("#"))
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        self[word] = code
+        return code
+
+
+def _said(token: str) -> str:
+    return token if token[0].isupper() else token.lower()
+
+
+def _text_windows(text: str, words: _Words, everywhere: bool, item_hashes: np.ndarray | None) -> Iterator[tuple]:
+    """(caseless, capitals, place, hash, said) of one set of windows of a text."""
+    tokens = _TOKEN.findall(text)
+    if words.caseless:
+        tokens = " ".join(tokens).split(" ")  # names fall into their words
+    count = len(tokens) - WINDOW_WORDS + 1
+    if count < 1:
+        return
+    codes = np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens))
+    hashes, literals = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
+    for k in range(WINDOW_WORDS):
+        word = codes[k : k + count]
+        hashes = (hashes ^ (word >> np.uint64(3))) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+        literals += word & np.uint64(1)
+    wanted = literals >= MIN_LITERALS
+    capitals = np.zeros(count, bool)
+    if words.caseless:
+        # Whether most words around a window have a capital.
+        sums = np.concatenate([[0], np.cumsum((codes >> np.uint64(1) & np.uint64(3)).astype(np.int64) - 1)])
+        start = np.maximum(np.arange(count) - WINDOW_WORDS, 0)
+        capitals = sums[np.minimum(start + 3 * WINDOW_WORDS, len(tokens))] > sums[start]
+        if not everywhere:
+            wanted &= capitals
+    if item_hashes is not None:
+        bit = hashes & np.uint64(_FILTER_BITS - 1)
+        wanted &= (item_hashes[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    signed, say = hashes.view(np.int64), str.lower if words.caseless else _said
+    for k in np.flatnonzero(wanted).tolist():
+        yield words.caseless, bool(capitals[k]), k, int(signed[k]), [say(t) for t in tokens[k : k + WINDOW_WORDS]]
+
+
+def _windows(rows: DataFrame, key: str, everywhere: bool = True, item_hashes: np.ndarray | None = None) -> DataFrame:
     """(key, caseless, capitals, place, hash, said) for every window with enough literal words.
 
     Each text has two sets of windows: with placeholders for names, and
     caseless ones of single words, which tell whether they lie in capitals.
     Unless ``everywhere``, caseless windows are made only of passages in capitals.
+    ``item_hashes`` (see :func:`_hash_filter`) leaves out most windows that no item has.
     """
-
-    def windows(said: Column, template: Column, capitals: Column | None = None) -> Column:
-        caseless = capitals is not None
-
-        def window(_: Column, k: Column) -> Column:
-            words = [F.get(template, k + j) for j in range(WINDOW_WORDS)]
-            literals = sum((F.when(w.startswith("#"), 0).otherwise(1) for w in words), F.lit(0))
-            in_capitals = _in_capitals(capitals, k) if caseless else None
-            wanted = literals >= MIN_LITERALS
-            return F.when(
-                in_capitals & wanted if caseless and not everywhere else wanted,
-                F.struct(
-                    F.lit(caseless).alias("caseless"),
-                    (in_capitals if caseless else F.lit(False)).alias("capitals"),
-                    k.cast("long").alias("place"),
-                    F.xxhash64(F.lit(caseless), *words).alias("hash"),
-                    F.slice(said, k + 1, WINDOW_WORDS).alias("said"),
-                ),
-            )
-
-        return F.transform(template, window)
-
-    def lower_literals(token: Column) -> Column:
-        return F.when(token.rlike(r"^\p{Lu}"), token).otherwise(F.lower(token))
-
-    said = F.transform(F.regexp_extract_all("text", F.lit(_TOKEN), F.lit(0)), lower_literals)
-    words = F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))
-    named = let(said, lambda s: let(F.transform(s, _template), lambda t: windows(s, t)))
-    caseless = let(
-        words,
-        lambda w: let(
-            F.transform(w, F.lower),
-            lambda s: let(_capitals(w, s), lambda c: let(F.transform(s, _template), lambda t: windows(s, t, c))),
-        ),
-    )
-    full = F.concat(named, caseless)
-    # An inner explode would also test the array beforehand, and so compute it twice.
-    return rows.select(key, F.explode_outer(full).alias("w")).where(f"size(w.said) = {WINDOW_WORDS}").select(key, "w.*")
-
-
-def _is_literal(word: str) -> bool:
-    """Whether a window's word stands for itself, in any script, and looks the same within a lower-case text."""
-    return word.isalpha() and not word[0].isupper() and word not in UNITS
-
-
-def _anchors(items: DataFrame) -> tuple[list[list[str]], list[str]] | None:
-    """Words that a document must have to contain an item.
-
-    A document may miss a fifth of an item's windows. Each absent word spoils
-    all windows around it, so of words that are a window apart only a few may
-    be absent. ``ANCHORS_MET`` more than that are taken from each item, the
-    longest words first, as these are the rarest: so many of them at least are
-    in every document that contains the item. The second list has words of the
-    items that are too short for this, of which one must be met. None if an
-    item has no such words, so that any document may contain it.
-    """
-    windows: dict[tuple[int, bool], dict[int, list[str]]] = {}
-    for row in items.collect():
-        windows.setdefault((row.item, row.caseless), {})[row.place] = row.said
-    groups, singles, settled = [], set(), set()
-    for (item, caseless), said in sorted(windows.items()):
-        if caseless and item in settled:
-            continue
-        # Words other than names stand in both sets of windows, and in the caseless set at least as far apart.
-        count = max(len(said), len(windows.get((item, True), ())))
-        missable = count - math.ceil(MIN_CONTAINED * count)
-        words, around = {}, Counter(at + k for at in said for k in range(WINDOW_WORDS))
-        for at, some in said.items():
-            words.update({at + k: w for k, w in enumerate(some) if _is_literal(w)})
-        chosen: dict[str, int] = {}
-        for place in sorted(words, key=lambda p: (-len(words[p]), p)):
-            apart = all(abs(place - other) >= WINDOW_WORDS for other in chosen.values())
-            if around[place] == WINDOW_WORDS and apart and words[place] not in chosen:
-                chosen[words[place]] = place
-        needed = missable // WINDOW_WORDS + ANCHORS_MET
-        if len(chosen) >= needed:
-            groups.append(list(chosen)[:needed])
-            settled.add(item)
-        elif len(chosen) > missable // WINDOW_WORDS:
-            singles.update(list(chosen)[: missable // WINDOW_WORDS + 1])
-            settled.add(item)
-        else:
-            missable = len(said) - math.ceil(MIN_CONTAINED * len(said))
-            longest = [max(filter(_is_literal, some), key=len, default="") for some in said.values()]
-            least = sorted(longest, key=len, reverse=True)[: missable + 1]
-            if "" in least:
-                return None
-            singles.update(least)
-    return groups, sorted(singles)
-
-
-def _may_contain(text: Column, items: DataFrame) -> Column:
-    """False only for texts that lack too many words to contain any item."""
-    anchors = _anchors(items)
-    if anchors is None:
-        return F.lit(True)
-    groups, singles = anchors
-    every = F.lit(sorted({w for group in groups for w in group})).cast("array<string>")
-    of_items = F.lit(groups).cast("array<array<string>>")
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-
-    def met(words: Column) -> Column:
-        return let(
-            F.array_intersect(every, words),
-            lambda some: (F.size(some) >= ANCHORS_MET)
-            & F.exists(of_items, lambda group: F.size(F.array_intersect(group, some)) >= ANCHORS_MET),
-        )
-
-    return let(words, lambda w: met(w) | F.arrays_overlap(w, F.lit(singles).cast("array<string>")))
+    schema = rows.select(key, *(F.lit(None).cast(t).alias(n) for n, t in (c.split(" ") for c in _WINDOW.split(", ")))).schema
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = _Words(caseless=False), _Words(caseless=True)
+        for batch in batches:
+            keys, texts = batch.columns
+            places, found = [], []
+
+            def table() -> pa.RecordBatch:
+                kinds = pa.bool_(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.string())
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*found), kinds)]
+                return pa.RecordBatch.from_arrays([keys.take(pa.array(places)), *columns], schema.names)
+
+            for at, text in enumerate(texts):
+                for words in both:
+                    for window in _text_windows(text.as_py() or "", words, everywhere, item_hashes):
+                        places.append(at)
+                        found.append(window)
+                        if len(found) == _BATCH_WINDOWS:
+                            yield table()
+                            places, found = [], []
+            if found:
+                yield table()
+
+    return rows.select(key, "text").mapInArrow(task, schema)
+
+
+def _hash_filter(items: DataFrame) -> np.ndarray:
+    """A bit for each remainder of a hash, set if an item has a window with it. Its size does not depend on the items."""
+    bit = F.col("hash").bitwiseAND(_FILTER_BITS - 1)
+    words = items.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits"))
+    table = np.zeros(_FILTER_BITS // 64, np.int64)
+    for word, bits in words.toLocalIterator():
+        table[word] = bits
+    return table.view(np.uint64)
 
 
 def _join_runs(runs: Column) -> Column:
@@ -212,8 +174,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Rows are told apart by number, as ids may be missing or repeated.
     rows = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc"), "text")
     sizes = items.groupBy("item", "caseless").agg(F.count("*").alias("windows"), F.max("place").alias("last"))
-    if sizes.select("item").distinct().limit(_MAX_ANCHORED_ITEMS + 1).count() <= _MAX_ANCHORED_ITEMS:
-        rows = rows.where(_may_contain(F.col("text"), items))
 
     # A name at either end of an item may run on into the text around it, so the ends are not compared.
     def inner(word: Column, k: Column) -> Column:
@@ -230,7 +190,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.transform("said", inner).alias("item_said"),
     )
     everywhere = not items.where("capitals").isEmpty()
-    met = _windows(rows, "doc", everywhere).join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
+    met = _windows(rows, "doc", everywhere, _hash_filter(items)).join(bounded_broadcast(asked), "hash").where("not caseless or capitals or item_capitals")
     # Windows that match side by side have the same distance between their places in both texts.
     pair = ["doc", "item", "caseless", "windows"]
     runs = (

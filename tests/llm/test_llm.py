@@ -155,6 +155,14 @@ def test_leaks_are_found_with_a_word_more_or_less(spark):
     assert got == {0: 0.89, 1: 0.86}
 
 
+def test_leaks_are_found_among_very_many_items(spark):
+    rows = [(k, " ".join(f"{'abcdefghij'[int(c)]}{'klmnopqrst'[int(c)]}word{'uvwxyzabcd'[i]}" for i, c in enumerate(f"{k:08d}"))) for k in range(5_000)]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    docs = spark.createDataFrame([(k, f"before it {text} after it") for k, text in rows[::1_000]], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).where("contained = 1").collect()}
+    assert found == {(k, k) for k, _ in rows[::1_000]}
+
+
 def test_leaks_are_found_in_scripts_without_case(spark):
     items = [(1, "如果 小明 走路 去 学校 然后 回家 吃饭 睡觉"), (2, "İİ İa İb İc İd İe")]  # made up; the second has no anchor
     docs = spark.createDataFrame([(k, f"x {text} y") for k, text in items] + [(3, "别的 话")], "doc_id long, text string")
