@@ -13,6 +13,8 @@ capitals, like headlines, are therefore compared word by word without case.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
+from operator import lt, ne
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ UNITS = (
 # Numbers, names (runs of capitalised words) and other words.
 _TOKEN = regex.compile(r"[0-9]+(?:[.,][0-9]+)*|\p{Lu}\p{L}*(?: \p{Lu}\p{L}*)*|\p{L}+")
 _NUMBER, _NAME, _UNIT = "#number", "#name", "#unit"
+_UNIT_WORDS = frozenset(UNITS)
 # Bits of the table that tells which windows no item has; it takes 2 MB for any number of items.
 _FILTER_BITS = 1 << 24
 # Words remembered by a task, and windows passed on at once.
@@ -48,7 +51,7 @@ _WINDOW = "caseless boolean, capitals boolean, place long, hash long, said array
 
 
 class _Words(dict):
-    """The template of each word as a number: a hash, then two bits for its capital and one for a literal word."""
+    """The template of each word as a number: a hash, whose last bit tells literal words."""
 
     def __init__(self, caseless: bool):
         self.caseless = caseless
@@ -56,9 +59,8 @@ class _Words(dict):
     def __missing__(self, word: str) -> int:
         said = word.lower() if self.caseless else _said(word)
         number = said[0] in "0123456789"
-        template = _NUMBER if number else _NAME if said[0].isupper() else _UNIT if said in UNITS else said
-        capital = 1 if number else 2 if word != word.lower() else 0
-        code = xxhash.xxh3_64_intdigest(template, seed=self.caseless) & ~7 | capital << 1 | (not template.startswith("#"))
+        template = _NUMBER if number else _NAME if said[0].isupper() else _UNIT if said in _UNIT_WORDS else said
+        code = xxhash.xxh3_64_intdigest(template, seed=self.caseless) & ~1 | (not template.startswith("#"))
         if len(self) >= _KNOWN_WORDS:
             self.clear()
         self[word] = code
@@ -69,30 +71,36 @@ def _said(token: str) -> str:
     return token if token[0].isupper() else token.lower()
 
 
-def _text_windows(text: str, words: _Words, everywhere: bool, item_hashes: np.ndarray | None) -> Iterator[tuple]:
+def _in_capitals(words: list[str], count: int) -> np.ndarray:
+    """For each of ``count`` windows, whether most words around it have a capital; numbers do not count."""
+    lower = " ".join(words).lower().split(" ")
+    capital = np.fromiter(map(ne, words, lower), np.int64, len(words))
+    number = np.fromiter(map(lt, words, repeat(":")), np.int64, len(words))
+    sums = np.concatenate([[0], np.cumsum(2 * capital + number - 1)])
+    start = np.maximum(np.arange(count) - WINDOW_WORDS, 0)
+    return sums[np.minimum(start + 3 * WINDOW_WORDS, len(words))] > sums[start]
+
+
+def _text_windows(tokens: list[str], words: _Words, everywhere: bool, item_hashes: np.ndarray | None) -> Iterator[tuple]:
     """(caseless, capitals, place, hash, said) of one set of windows of a text."""
-    tokens = _TOKEN.findall(text)
     if words.caseless:
         tokens = " ".join(tokens).split(" ")  # names fall into their words
     count = len(tokens) - WINDOW_WORDS + 1
     if count < 1:
         return
+    capitals = _in_capitals(tokens, count) if words.caseless else np.zeros(count, bool)
+    if words.caseless and not everywhere and not capitals.any():
+        return
     codes = np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens))
     hashes, literals = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
     for k in range(WINDOW_WORDS):
         word = codes[k : k + count]
-        hashes = (hashes ^ (word >> np.uint64(3))) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = (hashes ^ (word >> np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(32)
         literals += word & np.uint64(1)
     wanted = literals >= MIN_LITERALS
-    capitals = np.zeros(count, bool)
-    if words.caseless:
-        # Whether most words around a window have a capital.
-        sums = np.concatenate([[0], np.cumsum((codes >> np.uint64(1) & np.uint64(3)).astype(np.int64) - 1)])
-        start = np.maximum(np.arange(count) - WINDOW_WORDS, 0)
-        capitals = sums[np.minimum(start + 3 * WINDOW_WORDS, len(tokens))] > sums[start]
-        if not everywhere:
-            wanted &= capitals
+    if words.caseless and not everywhere:
+        wanted &= capitals
     if item_hashes is not None:
         bit = hashes & np.uint64(_FILTER_BITS - 1)
         wanted &= (item_hashes[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
@@ -123,8 +131,9 @@ def _windows(rows: DataFrame, key: str, everywhere: bool = True, item_hashes: np
                 return pa.RecordBatch.from_arrays([keys.take(pa.array(places)), *columns], schema.names)
 
             for at, text in enumerate(texts):
+                tokens = _TOKEN.findall(text.as_py() or "")
                 for words in both:
-                    for window in _text_windows(text.as_py() or "", words, everywhere, item_hashes):
+                    for window in _text_windows(tokens, words, everywhere, item_hashes):
                         places.append(at)
                         found.append(window)
                         if len(found) == _BATCH_WINDOWS:
