@@ -92,6 +92,17 @@ def test_factors_predict_held_out_cells(spark):
     np.testing.assert_allclose(factors[3, "row"] @ factors[3, "col"].T, [[0.0]])
 
 
+def test_factors_of_a_matrix_do_not_depend_on_where_it_is_fitted(spark):
+    rng = np.random.default_rng(6)
+    rows = [(m, i, j, float(rng.normal())) for m in (1, 2) for i in range(-2, 20) for j in range(15) if rng.random() < 0.7]
+    entries = spark.createDataFrame(rows, ENTRIES)
+    whole, spread = (
+        factorize(entries, sweeps=2, area=area).toPandas().sort_values(["operand_id", "axis", "idx"]) for area in (10**6, 0)
+    )
+    assert whole[["operand_id", "axis", "idx"]].values.tolist() == spread[["operand_id", "axis", "idx"]].values.tolist()
+    np.testing.assert_allclose(np.stack(whole.factors), np.stack(spread.factors), rtol=1e-6, atol=1e-8)
+
+
 @pytest.mark.parametrize("key_work", [20, 10**7])
 def test_similar_rows(spark, key_work):
     rng = np.random.default_rng(4)
