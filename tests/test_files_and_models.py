@@ -61,3 +61,21 @@ def test_part_prices_solve_the_least_squares_problem(spark, tmp_path):
     got = {r.partkey: r.price for r in order_models.estimate_part_prices(spark, str(tmp_path)).collect()}
     want = np.linalg.solve(a.T @ a + np.eye(4), a.T @ np.array(totals))
     assert np.allclose([got[p] for p in range(4)], want, rtol=1e-4)
+
+
+def test_recommended_parts_add_up_over_long_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_models, "LIST_LENGTH", 3)
+    keys = [-5, 7, 2**31 + 1, 2**32 - 1, 2**32 + 7, 2**40, 8, 9, 10, 11, 12, 13, 14, 15]
+    rng = random.Random(5)
+    orders = {o: set(rng.sample(keys, rng.randint(1, 6))) for o in range(30)}
+    customers = {o: o % 7 for o in range(28)}
+    spark.createDataFrame([(o, p) for o, ps in orders.items() for p in ps], "l_orderkey long, l_partkey long").write.parquet(str(tmp_path / "lineitem.parquet"))
+    spark.createDataFrame([*customers.items()], "o_orderkey long, o_custkey long").write.parquet(str(tmp_path / "orders.parquet"))
+    want = set()
+    for c in range(7):
+        owned = set().union(*(orders[o] for o in customers if customers[o] == c))
+        scores = {q: sum(len(owned & ps) for ps in orders.values() if q in ps) for q in keys if q not in owned}
+        best = sorted((-n, q) for q, n in scores.items() if n)[:2]
+        want |= {(c, k + 1, q, -n) for k, (n, q) in enumerate(best)}
+    got = order_models.recommend_parts(spark, str(tmp_path), top=2)
+    assert {tuple(r) for r in got.collect()} == want
