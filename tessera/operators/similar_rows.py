@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.products import KEY_WORK, split_hot_keys
+from tessera.operators.whole import dense, split_matrices
 from tessera.session import persist_cut
 
 MIN_SIMILARITY = 0.9
+# Most rows that one task compares with each other.
+WHOLE_ROWS = 4_000
 # Rounding allowed for where bounds decide which pairs are compared in full.
 _SLACK = 1e-6
+# Groups of columns whose lengths bound a pair's similarity.
+_GROUPS = 16
 
 
 def _directions(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,29 +69,65 @@ def _candidates(vectors: DataFrame, least: float, key_work: int) -> DataFrame:
     similarity comes from this column and those after it only, which bounds it
     by the lengths of these parts. So a row is looked up only under the columns
     that reach far enough, which are its rarest ones.
+
+    A second bound takes the columns in ``_GROUPS`` groups: what two rows have
+    in common within a group is at most the product of their lengths there.
+    Most pairs with only a few columns in common fail it where they are found.
     """
     keys = ["operand_id", "j"]
-    reaching = vectors.where(F.col("reach") >= least - _SLACK)
-    a = reaching.select(*keys, F.struct("cells", "row").alias("a"), F.col("x").alias("ax"), F.col("after").alias("a_after"))
-    b = reaching.select(*keys, F.struct("cells", "row").alias("b"), F.col("x").alias("bx"), F.col("after").alias("b_after"))
+    group = F.pmod(F.xxhash64("j"), F.lit(_GROUPS))
+    square = F.col("x") * F.col("x")
+    lengths = F.array(*(F.sqrt(F.sum(F.when(group == g, square).otherwise(0.0))) for g in range(_GROUPS)))
+    lengths = vectors.groupBy("operand_id", "row").agg(lengths.alias("lengths"))
+    reaching = persist_cut(vectors.where(F.col("reach") >= least - _SLACK).join(lengths, ["operand_id", "row"]), "reaching")
+    a = reaching.select(*keys, F.struct("cells", "row").alias("a"), F.col("x").alias("ax"), F.col("after").alias("a_after"), F.col("lengths").alias("a_lengths"))
+    b = reaching.select(*keys, F.struct("cells", "row").alias("b"), F.col("x").alias("bx"), F.col("after").alias("b_after"), F.col("lengths").alias("b_lengths"))
     a, b, keys = split_hot_keys(a, b, keys, key_work, stored=True)
     bound = F.col("ax") * F.col("bx") + F.col("a_after") * F.col("b_after")
+    in_groups = sum((F.get("a_lengths", F.lit(g)) * F.get("b_lengths", F.lit(g)) for g in range(_GROUPS)), F.lit(0.0))
     return (
         a.join(b, keys)
-        .where((F.col("a") < F.col("b")) & (bound >= least - _SLACK))
+        .where((F.col("a") < F.col("b")) & (bound >= least - _SLACK) & (in_groups >= least - _SLACK))
         .select("operand_id", F.col("a.row").alias("a"), F.col("b.row").alias("b"))
         .distinct()
     )
 
 
-def similar_rows(cells: DataFrame, least: float = MIN_SIMILARITY, key_work: int = KEY_WORK) -> DataFrame:
+def _compare_whole(least: float):
+    """Similar rows of one matrix, by the product of its scaled rows with each other."""
+
+    def compare(cells: pd.DataFrame) -> pd.DataFrame:
+        rows, _, x = dense(cells)
+        x /= np.abs(x).max(axis=1, keepdims=True)
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        similarity = x @ x.T
+        a, b = np.nonzero(np.triu(similarity >= least, 1))
+        return pd.DataFrame(
+            {"operand_id": cells["operand_id"].iloc[0], "row_a": rows[a], "row_b": rows[b], "similarity": np.minimum(similarity[a, b], 1.0)}
+        )
+
+    return compare
+
+
+def similar_rows(cells: DataFrame, least: float = MIN_SIMILARITY, key_work: int = KEY_WORK, whole_rows: int = WHOLE_ROWS) -> DataFrame:
     """All pairs of rows of a matrix whose cosine similarity is at least ``least``, which is above 0.
 
     ``cells`` (operand_id, i, j, v) holds each cell once, without zeros and
     values that are not finite. Returns (operand_id, row_a, row_b, similarity)
     with row_a < row_b. Every such pair is found, however common its columns
-    are; columns and groups of equal rows that form more than ``key_work``
-    pairs are split over several tasks.
+    are. One task compares the rows of a matrix with up to ``whole_rows`` of
+    them, if it fits; others are compared over many tasks.
+    """
+    small, large = split_matrices(persist_cut(cells, "cells"), rows=whole_rows)
+    found = small.groupBy("operand_id").applyInPandas(_compare_whole(least), "operand_id long, row_a long, row_b long, similarity double")
+    return found if large.isEmpty() else found.union(_similar_in_large(large, least, key_work))
+
+
+def _similar_in_large(cells: DataFrame, least: float, key_work: int) -> DataFrame:
+    """The same for matrices of any size.
+
+    Columns and groups of equal rows that form more than ``key_work`` pairs
+    are split over several tasks.
     """
     scaled, same = _directions(cells)
     firsts = same.where("i = first").select("operand_id", "i")

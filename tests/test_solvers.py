@@ -103,8 +103,8 @@ def test_factors_of_a_matrix_do_not_depend_on_where_it_is_fitted(spark):
     np.testing.assert_allclose(np.stack(whole.factors), np.stack(spread.factors), rtol=1e-6, atol=1e-8)
 
 
-@pytest.mark.parametrize("key_work", [20, 10**7])
-def test_similar_rows(spark, key_work):
+@pytest.mark.parametrize("key_work, whole_rows", [(20, 0), (10**7, 0), (20, 60), (10**7, 4000)])
+def test_similar_rows(spark, key_work, whole_rows):
     rng = np.random.default_rng(4)
     sparse = np.where(rng.random((120, 30)) < 0.1, rng.normal(size=(120, 30)), 0)
     near = sparse[:40] * np.exp(0.4 * rng.normal(size=(40, 30)))
@@ -114,7 +114,7 @@ def test_similar_rows(spark, key_work):
     matrices = {1: np.r_[sparse, near, scaled], 2: np.r_[common, common], 3: 1e-200 * common, 4: np.ones((1, 3))}
     rows = [e for m, a in matrices.items() for e in _entries(m, a)]
     rows += [(5, -3, 7, 1.0), (5, 2, 7, 1e300), (5, 4, 7, -1.0), (5, 5, 8, 1.0)]
-    got = similar_rows(spark.createDataFrame(rows, ENTRIES), key_work=key_work).collect()
+    got = similar_rows(spark.createDataFrame(rows, ENTRIES), key_work=key_work, whole_rows=whole_rows).collect()
     want = {(5, -3, 2): 1.0}
     for m, a in matrices.items():
         a = a / np.abs(a).max()
