@@ -50,7 +50,8 @@ def test_no_triangular_systems(spark):
     assert empty.collect() == []
 
 
-def test_singular_vectors(spark):
+@pytest.mark.parametrize("area", [0, 10**6])
+def test_singular_vectors(spark, area):
     rng = np.random.default_rng(8)
     turn = lambda n: np.linalg.qr(rng.normal(size=(n, n)))[0]
     matrices = {
@@ -62,7 +63,7 @@ def test_singular_vectors(spark):
         6: np.array([[-3.0]]),
     }
     rows = [e for m, a in matrices.items() for e in _entries(m, a)]
-    got = singular_vectors(spark.createDataFrame(rows, ENTRIES)).toPandas()
+    got = singular_vectors(spark.createDataFrame(rows, ENTRIES), area=area).toPandas()
     for m, a in matrices.items():
         a = a[np.any(a, axis=1)][:, np.any(a, axis=0)]
         want = np.linalg.svd(a, compute_uv=False)[:10]
