@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.whole import WHOLE_ENTRIES, split_tensors
 from tessera.session import persist_cut
 
 SWEEPS = 10
@@ -17,7 +20,33 @@ def _scaled(sums: DataFrame) -> DataFrame:
     return sums.join(strength, "operand_id").select("operand_id", "idx", weight.alias("weight"), "strength")
 
 
-def dominant_patterns(entries: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+def _patterns_whole(sweeps: int):
+    """All sweeps over one tensor."""
+
+    def find(entries: pd.DataFrame) -> pd.DataFrame:
+        found = [np.unique(axis, return_inverse=True) for axis in np.stack(entries["coords"]).T]
+        weights = [np.full(len(indices), len(indices) ** -0.5) for indices, _ in found]
+        v, strength = entries["v"].to_numpy(), 0.0
+        for _ in range(sweeps):
+            for axis, (indices, at) in enumerate(found):
+                terms = v
+                for other, (_, place) in enumerate(found):
+                    if other != axis:
+                        terms = terms * weights[other][place]
+                sums = np.bincount(at, terms, len(indices))
+                strength = np.sqrt(np.sum(sums**2))
+                weights[axis] = sums / strength if strength != 0 else 0 * sums
+        parts = [
+            pd.DataFrame({"axis": axis, "idx": indices, "weight": weights[axis] if strength != 0 else 0.0})
+            for axis, (indices, _) in enumerate(found)
+        ]
+        every = pd.concat(parts) if parts else pd.DataFrame(columns=["axis", "idx", "weight"])
+        return every.assign(operand_id=entries["operand_id"].iloc[0], strength=strength)
+
+    return find
+
+
+def dominant_patterns(entries: DataFrame, sweeps: int = SWEEPS, whole: int = WHOLE_ENTRIES) -> DataFrame:
     """Weights whose products best describe the values of each tensor.
 
     ``entries`` has (operand_id, coords, v) with finite values and each
@@ -27,10 +56,20 @@ def dominant_patterns(entries: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     last weights before they were scaled to 1. A tensor whose strength falls to
     0 keeps weights of 0 from then on.
 
-    All tensors take each step together. A step's weights, one row for each
-    index, are a written table, so a lost executor repeats one step at most.
+    One task takes all steps of a tensor with up to ``whole`` entries.
+    """
+    small, large = split_tensors(persist_cut(entries.select("operand_id", "coords", "v"), "tensors"), whole)
+    found = small.groupBy("operand_id").applyInPandas(_patterns_whole(sweeps), "operand_id long, axis int, idx long, weight double, strength double")
+    return found if large.isEmpty() else found.union(_patterns_of_large(large, sweeps))
+
+
+def _patterns_of_large(entries: DataFrame, sweeps: int) -> DataFrame:
+    """The same for tensors of any size, which take each step together.
+
+    A step's weights, one row for each index, are a written table, so a lost
+    executor repeats one step at most.
     """
-    entries = persist_cut(entries.select("operand_id", "coords", "v"), "tensors")
+    entries = persist_cut(entries, "large_tensors")
     axes = entries.agg(F.max(F.size("coords"))).first()[0] or 0
     at = lambda axis: F.get("coords", F.lit(axis))
     weights = [

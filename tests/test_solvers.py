@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.operators.factors import factorize
+from tessera.operators.patterns import dominant_patterns
 from tessera.operators.similar_rows import similar_rows
 from tessera.operators.singular import singular_vectors
 from tessera.operators.triangular import solve_lower
@@ -131,3 +132,14 @@ def test_no_matrices(spark):
     assert similar_rows(spark.createDataFrame([], ENTRIES)).collect() == []
     assert factorize(spark.createDataFrame([], ENTRIES)).collect() == []
     assert singular_vectors(spark.createDataFrame([], ENTRIES)).collect() == []
+
+
+def test_patterns_do_not_depend_on_where_they_are_found(spark):
+    rng = np.random.default_rng(9)
+    cells = {(int(m), *map(int, rng.integers(-2, 5, 3 + m))) for m in rng.integers(0, 2, 150)}
+    rows = [(m, list(coords), float(rng.normal())) for m, *coords in cells] + [(7, [1, 1, 1], 1.0), (7, [1, 1, 2], -1.0), (8, [3, 4, 5], 0.0)]
+    entries = spark.createDataFrame(rows, "operand_id long, coords array<long>, v double")
+    keys = ["operand_id", "axis", "idx"]
+    whole, spread = (dominant_patterns(entries, 2, most).toPandas().sort_values(keys) for most in (10**6, 0))
+    assert whole[keys].values.tolist() == spread[keys].values.tolist()
+    np.testing.assert_allclose(whole[["weight", "strength"]], spread[["weight", "strength"]], rtol=1e-9, atol=1e-12)
