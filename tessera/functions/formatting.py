@@ -97,18 +97,15 @@ def with_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add column ``out``: the shortest round-trip text of double column ``value``.
 
     Spark's own text is already the shortest for nearly all values; only the
-    others are searched for their digits and laid out anew, in two projections
-    that keep each generated method small.
+    others are searched for their digits and laid out anew. That search is a
+    long expression: inside ``transform`` it stays out of the generated code,
+    which the JVM would otherwise find too long to compile.
     """
-    sci_col = f"__{out}_sci"
     longer = ~F.isnan(value) & (F.abs(value) != float("inf")) & (F.col(value) != 0.0)
-    finite = F.when(longer & _has_shorter_text(F.abs(F.col(value))),
-                    _shortest_scientific(F.abs(F.col(value))))
-    return (
-        df.withColumn(sci_col, finite)
-        .withColumn(out, F.when(F.col(sci_col).isNull(), F.col(value).cast("string")).otherwise(
-            _layout(F.col(value), F.col(sci_col))))
-        .drop(sci_col)
+    found = F.transform(F.array(F.col(value)), lambda v: F.struct(v.alias("v"), _shortest_scientific(F.abs(v)).alias("sci")))
+    laid_out = F.transform(found, lambda f: _layout(f["v"], f["sci"]))[0]
+    return df.withColumn(
+        out, F.when(longer & _has_shorter_text(F.abs(F.col(value))), laid_out).otherwise(F.col(value).cast("string"))
     )
 
 

@@ -7,6 +7,8 @@ parallel with ``DataFrame.write.text``; nothing passes through the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,17 @@ from tessera.sources import matrix_market
 from tessera.sources.tables import Tables
 
 
+def write_lines(rows: DataFrame, keys: list[str], out: str, with_line: Callable[[DataFrame], DataFrame] = with_entry_line) -> None:
+    """Write each row of ``rows`` as a line of text, in one folder under ``out`` for each value of ``keys``.
+
+    Rows are dealt by ranges of the keys first. So a folder gets one file, or
+    a few if its rows fill several tasks, and not one from every task. ``rows``
+    is read twice, so pass a table.
+    """
+    dealt = rows.withColumn("_place", F.monotonically_increasing_id()).repartitionByRange(*keys, "_place").drop("_place")
+    with_line(dealt).select(*keys, "line").write.mode("errorifexists").partitionBy(*keys).text(out)
+
+
 def _write_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Write (operand_id, line) under ``out/operand_id=<id>/`` and read the lines back."""
     lines.select("operand_id", "line").write.mode("errorifexists").partitionBy("operand_id").text(out)

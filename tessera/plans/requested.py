@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.formatting import with_entry_line
 from tessera.operators import entries as ent
 from tessera.operators import products
+from tessera.plans.exports import write_lines
 from tessera.session import bounded_broadcast, persist_cut, work_path
 from tessera.sources import text
 from tessera.sources.tables import Tables, normalized_op
@@ -214,13 +214,12 @@ def text_matmul_report(spark: SparkSession, folder: str, out: str | None = None)
     ).distinct()
     # Only the grids named in requested pairs are read.
     wanted = t.operands.join(bounded_broadcast(ids), "operand_id", "left_semi")
-    grid = text.read_matrix(t.file_lines, wanted)
+    # Both sides of the product and the counts read these entries: text is parsed once.
+    grid = persist_cut(text.read_matrix(t.file_lines, wanted), "grids")
     # The product feeds both the export and the summary, so it is computed once
     # and kept in the shared checkpoint folder.
     product = persist_cut(products.matmul(pairs, grid, grid))
-    with_entry_line(product).select("left_id", "right_id", "line").write.mode(
-        "errorifexists"
-    ).partitionBy("left_id", "right_id").text(out)
+    write_lines(product, ["left_id", "right_id"], out)
     stats = product.groupBy("left_id", "right_id").agg(
         F.count("*").alias("product_entries"), F.sum("v").alias("product_sum")
     )

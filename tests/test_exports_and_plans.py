@@ -6,6 +6,7 @@ import math
 import random
 import struct
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,15 @@ def test_double_text_is_shortest_round_trip(spark):
     assert not bad, bad[:5]
 
 
+def test_a_folder_does_not_get_a_file_from_every_task(spark, scratch):
+    cells = spark.range(0, 4000, 1, 8).selectExpr("id % 5 left_id", "id % 2 right_id", "id i", "id j", "id / 4 v")
+    exports.write_lines(cells, ["left_id", "right_id"], f"{scratch}/lines")
+    assert len(list(Path(scratch).rglob("*.txt"))) <= 10 + 8  # ten folders, and at most one more file for each task
+    back = spark.read.text(f"{scratch}/lines").selectExpr("left_id", "right_id", "value")
+    want = cells.selectExpr("left_id", "right_id", "concat('(', i, ', ', j, ') -> ', v)")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_triplet_export_reads_back_unchanged(spark, scratch):
     folder = str(data_root() / "odd")
     lines = exports.export_triplets(spark, folder, out=f"{scratch}/triplets")
