@@ -30,9 +30,8 @@ def write_lines(rows: DataFrame, keys: list[str], out: str, with_line: Callable[
     with_line(dealt).select(*keys, "line").write.mode("errorifexists").partitionBy(*keys).text(out)
 
 
-def _write_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Write (operand_id, line) under ``out/operand_id=<id>/`` and read the lines back."""
-    lines.select("operand_id", "line").write.mode("errorifexists").partitionBy("operand_id").text(out)
+def _read_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The lines under ``out/operand_id=<id>/`` as (operand_id, line)."""
     back = spark.read.option("basePath", out).text(out)
     return back.select(F.col("operand_id").cast("bigint").alias("operand_id"), F.col("value").alias("line"))
 
@@ -40,15 +39,16 @@ def _write_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
 def export_entries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every stored matrix entry as an ``(i, j) -> v`` line, one folder per operand."""
     out = out or work_path(spark, "export_entries")
-    rows = valid_matrix_rows(Tables(spark, folder).matrix_entries)
-    return _write_lines(spark, with_entry_line(rows), out)
+    write_lines(valid_matrix_rows(Tables(spark, folder).matrix_entries), ["operand_id"], out)
+    return _read_lines(spark, out)
 
 
 def export_triplets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every stored matrix entry as an ``i j v`` line the triplet reader loads back."""
     out = out or work_path(spark, "export_triplets")
-    rows = valid_matrix_rows(Tables(spark, folder).matrix_entries)
-    return _write_lines(spark, with_triplet_line(rows), out)
+    rows = with_triplet_line(valid_matrix_rows(Tables(spark, folder).matrix_entries))
+    rows.select("operand_id", "line").write.mode("errorifexists").partitionBy("operand_id").text(out)
+    return _read_lines(spark, out)
 
 
 def matrix_market_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

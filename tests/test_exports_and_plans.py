@@ -58,6 +58,21 @@ def test_a_folder_does_not_get_a_file_from_every_task(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
 
 
+@pytest.mark.parametrize("export", [exports.export_entries])
+def test_matrix_exports_write_a_file_for_each_matrix(spark, scratch, export):
+    cells = spark.range(0, 4000, 1, 8).selectExpr("id % 50 operand_id", "id i", "id j", "id / 4 v")
+    cells.write.option("maxRecordsPerFile", 500).parquet(f"{scratch}/matrix_entries.parquet")
+    with_small_splits = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "4k"}
+    for name, value in with_small_splits.items():
+        spark.conf.set(name, value)
+    try:
+        assert export(spark, scratch, out=f"{scratch}/lines").count() == 4000
+    finally:
+        for name in with_small_splits:
+            spark.conf.unset(name)
+    assert len(list(Path(f"{scratch}/lines").rglob("*.txt"))) <= 50 + 8
+
+
 def test_triplet_export_reads_back_unchanged(spark, scratch):
     folder = str(data_root() / "odd")
     lines = exports.export_triplets(spark, folder, out=f"{scratch}/triplets")
