@@ -46,8 +46,7 @@ def export_entries(spark: SparkSession, folder: str, out: str | None = None) ->
 def export_triplets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every stored matrix entry as an ``i j v`` line the triplet reader loads back."""
     out = out or work_path(spark, "export_triplets")
-    rows = with_triplet_line(valid_matrix_rows(Tables(spark, folder).matrix_entries))
-    rows.select("operand_id", "line").write.mode("errorifexists").partitionBy("operand_id").text(out)
+    write_lines(valid_matrix_rows(Tables(spark, folder).matrix_entries), ["operand_id"], out, with_triplet_line)
     return _read_lines(spark, out)
 
 

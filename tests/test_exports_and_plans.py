@@ -58,7 +58,7 @@ def test_a_folder_does_not_get_a_file_from_every_task(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
 
 
-@pytest.mark.parametrize("export", [exports.export_entries])
+@pytest.mark.parametrize("export", [exports.export_entries, exports.export_triplets])
 def test_matrix_exports_write_a_file_for_each_matrix(spark, scratch, export):
     cells = spark.range(0, 4000, 1, 8).selectExpr("id % 50 operand_id", "id i", "id j", "id / 4 v")
     cells.write.option("maxRecordsPerFile", 500).parquet(f"{scratch}/matrix_entries.parquet")
