@@ -118,3 +118,12 @@ def test_key_heavy_on_both_sides_is_copied_little(spark):
     assert sum(cells) == 1_000_000 and len(cells) >= 100 and max(cells) <= 30_000
     light = products.split_hot_keys(rows, rows, ["k"], key_work=1_000_000)
     assert light[2] == ["k"] and light[0].count() == 1000
+
+
+@pytest.mark.parametrize("together", [None, "o"])
+def test_tasks_of_a_join_follow_its_row_pairs(spark, together):
+    """Few bytes that form many pairs are dealt to many tasks, and every pair is formed once."""
+    rows = spark.range(2000).select((F.col("id") % 2).alias("o"), (F.col("id") % 200).alias("k"), "id")
+    left, right, keys = products.split_hot_keys(rows, rows.withColumnRenamed("id", "other"), ["o", "k"], task_work=500, together=together)
+    formed = [r["count"] for r in left.join(right, keys).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(formed) == 20_000 and max(formed) <= 2_000
