@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import is_zero
-from tessera.operators.products import split_hot_keys
+from tessera.operators.products import TASK_WORK, split_hot_keys
 from tessera.session import persist_cut
 from tessera.sources.tables import read_table
 
@@ -21,6 +21,8 @@ from tessera.sources.tables import read_table
 SMALL_PART_SIZE = 5
 # Embedding elements are scaled by this factor and floored to whole numbers.
 EMBEDDING_SCALE = 1024.0
+# Usual number of positions, by which the work of a task is reckoned.
+EMBEDDING_LENGTH = 64
 
 
 def _lineitem(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +114,8 @@ def order_embedding_product(spark: SparkSession, folder: str) -> DataFrame:
         F.col("vec_id").cast("bigint").alias("k"), scaled.alias("e")
     )
     orders = persist_cut(_sparse_order_part(spark, folder).select("i", F.col("j").alias("k"), "v"), "orders")
-    orders, parts, keys = split_hot_keys(orders, parts, ["k"])
+    # Every pair of rows forms a cell for each position.
+    orders, parts, keys = split_hot_keys(orders, parts, ["k"], task_work=TASK_WORK // EMBEDDING_LENGTH)
     cells = orders.join(parts, keys).select("i", "v", F.posexplode("e").alias("j", "w"))
     return cells.where("w is not null").groupBy("i", F.col("j").cast("bigint").alias("j")).agg(
         F.sum(F.col("v") * F.col("w")).alias("v")
