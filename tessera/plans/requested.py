@@ -123,7 +123,8 @@ def tensor_self_hadamard(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     table_rows = ent.valid_tensor_rows(t.tensor_entries, t.operands.where(F.col("layout") == "table"))
     file_rows = text.read_tensor_coords(t.file_lines, t.operands)
-    rows = table_rows.select("operand_id", "coords", "v").unionByName(file_rows)
+    # Both sides of the product and the search for hot keys read these rows: text is parsed once.
+    rows = persist_cut(table_rows.select("operand_id", "coords", "v").unionByName(file_rows), "tensors")
     tensors = t.operands.where(F.col("kind") == "tensor").select(
         F.col("operand_id").alias("left_id"), F.col("operand_id").alias("right_id")
     )
