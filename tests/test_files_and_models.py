@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from tessera.operators import least_squares
 from tessera.plans import blocks, order_models
 from tessera.sources.files import read_text_files
 
@@ -63,6 +64,23 @@ def test_part_prices_solve_the_least_squares_problem(spark, tmp_path):
     assert np.allclose([got[p] for p in range(4)], want, rtol=1e-4)
 
 
+def test_equations_stay_in_place_or_are_joined_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "PIECE", 7)
+    rng = np.random.default_rng(4)
+    a = rng.integers(1, 9, (60, 30)) * (rng.random((60, 30)) < 0.2)
+    t = rng.uniform(1, 1000, 60)
+    cells = spark.createDataFrame([(int(i), int(j), float(a[i, j]), float(t[i])) for i, j in zip(*a.nonzero())], "i long, j long, v double, t double")
+    want = np.linalg.solve(a.T @ a + np.eye(30), a.T @ t)
+    shuffled = []
+    spread = least_squares._solve_spread
+    monkeypatch.setattr(least_squares, "_solve_spread", lambda *given: shuffled.append(1) or spread(*given))
+    for held in (30, 29):
+        got = dict(least_squares.solve(cells, 0.001, held).collect())
+        assert np.allclose([got[j] for j in range(30)], want, atol=0.001)
+        assert len(shuffled) == (held < 30)
+    assert least_squares.solve(cells.limit(0), 0.001).collect() == []
+
+
 def test_recommended_parts_add_up_over_long_lists(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(order_models, "LIST_LENGTH", 3)
     keys = [-5, 7, 2**31 + 1, 2**32 - 1, 2**32 + 7, 2**40, 8, 9, 10, 11, 12, 13, 14, 15]
