@@ -52,6 +52,16 @@ def test_blocks_link_rows_and_columns(spark, tmp_path):
     }
 
 
+def test_small_and_large_matrices_have_the_same_blocks(spark, tmp_path, monkeypatch):
+    order = random.Random(2).sample(range(-50, 150), 200)
+    chain = [(1, a, k, 1.0) for k, pair in enumerate(zip(order, order[1:])) if k % 40 for a in pair]
+    spark.createDataFrame([*chain, (2, 3, 3, 1.0)], "operand_id long, i long, j long, v double").write.parquet(str(tmp_path / "matrix_entries.parquet"))
+    spread = {tuple(r) for r in blocks.independent_blocks(spark, str(tmp_path), whole=1).collect()}
+    monkeypatch.setattr(blocks, "connected_components", None)  # small matrices need no joined steps
+    assert {tuple(r) for r in blocks.independent_blocks(spark, str(tmp_path)).collect()} == spread
+    assert {(1, "row", r, min(order[k : k + 40])) for k in range(1, 200, 40) for r in order[k : k + 40]} <= spread
+
+
 def test_part_prices_solve_the_least_squares_problem(spark, tmp_path):
     rng = random.Random(3)
     a = np.array([[rng.choice([0, 0, 1, 5]) for _ in range(4)] for _ in range(12)], dtype=float)
